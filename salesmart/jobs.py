@@ -21,7 +21,8 @@ from salesmart.plans import warehouse as wh
 from salesmart.schemas import STAGED_COLUMNS
 from salesmart.session import work_dir
 from salesmart.sources.calendar import DEFAULT_DAYS, DEFAULT_START, Calendar
-from salesmart.sources.tables import read_check_catalog, read_raw
+from salesmart.sources import landed
+from salesmart.sources.tables import read_check_catalog, read_csv_lines, read_raw
 
 
 def _calendar(start: str = DEFAULT_START, days: int = DEFAULT_DAYS, as_of: str | None = None) -> Calendar:
@@ -360,3 +361,16 @@ def yearly_monthly_comparison(spark: SparkSession, source_dir: str) -> DataFrame
 
 def product_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.products_with_variants(product_dimension(spark, source_dir))
+
+
+# --- landed files -----------------------------------------------------------
+
+
+def ingest_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw rows of every accepted landed CSV file below ``landing_dir``."""
+    return landed.csv_ingest(spark, landing_dir).rows
+
+
+def landed_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header and line checks of every file recorded in the line table."""
+    return landed.validate_files(read_csv_lines(spark, source_dir))

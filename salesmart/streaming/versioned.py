@@ -1,0 +1,62 @@
+"""Versioned Parquet tables: replace a table atomically without a table format.
+
+Each version is written in full to ``<table>/v=<n>``; only after the write
+has finished is ``n`` appended to ``<table>/_commits``.  Readers take the
+highest committed version, so a crash in the middle of a write never exposes
+a partial table, and rewriting version ``n`` again (a replayed micro-batch)
+is harmless.  Superseded versions stay on disk until removed by the owner.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMITS = "_commits"
+_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
+
+
+def _version_path(table_dir: str, version: int) -> str:
+    return os.path.join(table_dir, f"v={int(version)}")
+
+
+def committed_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
+    """Highest committed version (below ``below`` when given), or None."""
+    try:
+        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(os.path.join(table_dir, _COMMITS))
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    if below is not None:
+        commits = commits.where(F.col("version") < F.lit(int(below)))
+    return commits.agg(F.max("version").alias("v")).first()["v"]
+
+
+def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+    return spark.read.parquet(_version_path(table_dir, version))
+
+
+def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The latest committed version, or an empty table of ``schema`` (None
+    without a schema) when nothing was committed."""
+    v = committed_version(spark, table_dir)
+    if v is None:
+        return None if schema is None else spark.createDataFrame([], schema)
+    return read_version(spark, table_dir, v)
+
+
+def write_version(df: DataFrame, table_dir: str, version: int, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as version ``version`` and commit it."""
+    spark = df.sparkSession
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(_version_path(table_dir, version))
+    spark.createDataFrame([(int(version),)], _COMMIT_SCHEMA).write.mode("append").parquet(
+        os.path.join(table_dir, _COMMITS)
+    )
