@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import audit_columns, null_if_blank, surrogate_key
 from salesmart.operators import analytics, dashboards, dedupe, lineage, quality, reports, star
 from salesmart.operators.staging import enrich_sales, stage_sales
-from salesmart.plans import checks
+from salesmart.plans import checks, incremental
 from salesmart.plans import warehouse as wh
 from salesmart.schemas import STAGED_COLUMNS
 from salesmart.session import work_dir
@@ -374,3 +374,27 @@ def ingest_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 def landed_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Header and line checks of every file recorded in the line table."""
     return landed.validate_files(read_csv_lines(spark, source_dir))
+
+
+# --- approximate ------------------------------------------------------------
+
+
+def approx_daily_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_daily_unique_customers(_fact(spark, source_dir), _calendar())
+
+
+def approx_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_store_basket_quantiles(_fact(spark, source_dir))
+
+
+def approx_store_month_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_products_store_month(star.fact_with_calendar(_fact(spark, source_dir), _calendar()))
+
+
+# --- incremental and partitioned fact ---------------------------------------
+
+
+def partitioned_fact(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish the fact partitioned by date_key and read it back."""
+    target_dir = target_dir or work_dir(spark, "partitioned-fact", source_dir)
+    return incremental.publish_fact_partitioned(_fact(spark, source_dir), f"{target_dir}/fct_store_sales")

@@ -431,3 +431,47 @@ SELECT product_id, count(*) AS variants,
   coalesce(list_sort(list_distinct(list(product_name) FILTER (WHERE product_name IS NOT NULL))), []) AS names,
   coalesce(list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))), []) AS categories
 FROM dim_products WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
+
+
+# --- approximate aggregates ---------------------------------------------------
+
+# Relative standard deviation asked of HyperLogLog++; estimates then stay
+# well inside 5% of the exact distinct count.
+APPROX_RSD = 0.01
+
+# Accuracy of the quantile sketch: rank error at most 1/accuracy of the count.
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_daily_unique_customers(fct: DataFrame, calendar: Calendar) -> DataFrame:
+    """Estimated distinct customers per sales day, from a mergeable sketch
+    instead of an exact distinct shuffle."""
+    return (
+        calendar_days(fct, calendar)
+        .groupBy(F.col("transaction_date").alias("date"))
+        .agg(F.approx_count_distinct("customer_id", APPROX_RSD).alias("approx_customers"))
+    )
+
+
+def approx_store_basket_quantiles(fct: DataFrame) -> DataFrame:
+    """Per store: basket count, and approximate median and 90th percentile of
+    basket amounts (a basket is a store's transaction with an amount)."""
+    baskets = (
+        fct.where(F.col("transaction_id").isNotNull())
+        .groupBy("store_id", "transaction_id")
+        .agg(money_sum("total_amount").alias("amount"))
+        .where(F.col("amount").isNotNull())
+    )
+    q = F.percentile_approx("amount", [0.5, 0.9], QUANTILE_ACCURACY)
+    return (
+        baskets.groupBy("store_id")
+        .agg(F.count(F.lit(1)).alias("baskets"), q.alias("_q"))
+        .select("store_id", "baskets", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+    )
+
+
+def approx_distinct_products_store_month(fact_with_calendar: DataFrame) -> DataFrame:
+    """Estimated distinct products per month and store."""
+    return fact_with_calendar.groupBy("year", "month", "store_id").agg(
+        F.approx_count_distinct("product_id", APPROX_RSD).alias("approx_products")
+    )
