@@ -25,15 +25,14 @@ SALE_TIME_PATTERN = (
 def parse_timestamp(c: Column | str, formats: Sequence[str] = ()) -> Column:
     """Lenient parse of sale-time text into a wall-clock ``timestamp_ntz``.
 
-    Text in the ISO layout above becomes that wall-clock time; a date alone
-    is midnight.  Impossible dates and every other layout give NULL, unless
-    one of the extra ``formats`` (Spark datetime patterns) reads it.
+    Text in the ISO layout above becomes that wall-clock time (a zone offset
+    is dropped); a date alone is midnight.  Impossible dates and every other
+    layout give NULL, unless one of the extra ``formats`` (Spark datetime
+    patterns) reads it.  One pattern match guards a native cast, so the cost
+    per row is a single regular-expression test.
     """
     c = _col(c)
-    date_part = F.regexp_extract(c, SALE_TIME_PATTERN, 1)
-    time_part = F.regexp_extract(c, SALE_TIME_PATTERN, 2)
-    wall = F.concat(date_part, F.lit(" "), F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part))
-    parsed = F.when(c.rlike(SALE_TIME_PATTERN), wall.try_cast("timestamp_ntz"))
+    parsed = F.when(c.rlike(SALE_TIME_PATTERN), c.try_cast("timestamp_ntz"))
     for fmt in formats:
         parsed = F.coalesce(parsed, F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz"))
     return parsed

@@ -35,11 +35,12 @@ def dim_products(enriched: DataFrame) -> DataFrame:
 def calendar_days(fct: DataFrame, calendar: Calendar) -> DataFrame:
     """Fact rows whose date key is a calendar day (the inner calendar join).
 
-    A calendar is a gap-free run of days, so joining on its unique date key
-    is the same as a range test on the key; no join or broadcast is needed
-    when only the date and its parts are used afterwards.
+    A calendar is a gap-free run of days and the date key is derived from the
+    sale date, so joining on the calendar's unique date key is the same as a
+    range test on the sale date; no join or broadcast is needed when only the
+    date and its parts are used afterwards.
     """
-    return fct.where(calendar.key_range("date_key"))
+    return fct.where(calendar.contains("transaction_date"))
 
 
 FACT_WITH_CALENDAR_COLUMNS = [

@@ -188,3 +188,37 @@ def store_failures(specs: list[CheckSpec], wh: Warehouse, target_dir: str) -> Da
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def _count(sql: str, where: str = "") -> str:
+    return f"(SELECT count(*) FROM ({sql}) q {where})"
+
+
+# Reference SQL (DuckDB) for the report of the default suite, over views
+# named store_files_raw and check_catalog: each check's failure count from
+# the query that lists its violations.
+_DEFAULT_COUNTS = {
+    **{name: _count(Q.CHECK_NOT_NULL_SQL, f"WHERE check_name = '{name}'") for name, _, _ in Q.NOT_NULL_CHECKS},
+    "unique_stg_transaction_id": _count(Q.CHECK_UNIQUE_TRANSACTION_ID_SQL),
+    "unique_combination_fct_line": _count(Q.CHECK_UNIQUE_LINE_KEY_SQL),
+    "relationships_fct_store": _count(Q.CHECK_RELATIONSHIPS_SQL, "WHERE check_name = 'relationships_fct_store'"),
+    "relationships_fct_product": _count(Q.CHECK_RELATIONSHIPS_SQL, "WHERE check_name = 'relationships_fct_product'"),
+    "duplicate_transaction_ids": _count(Q.CHECK_DUPLICATE_TRANSACTIONS_SQL),
+    "negative_sales": _count(Q.CHECK_NEGATIVE_SALES_SQL),
+    "invalid_quantity": _count(Q.CHECK_INVALID_QUANTITY_SQL),
+    "missing_product_category": _count(Q.CHECK_MISSING_CATEGORY_SQL),
+    "future_transactions": _count(Q.CHECK_FUTURE_TRANSACTIONS_SQL),
+}
+
+_COUNTS_SQL = "\nUNION ALL\n".join(f"SELECT '{k}' AS check_name, {v} AS failures" for k, v in _DEFAULT_COUNTS.items())
+
+QUALITY_REPORT_SQL = f"""
+WITH f AS ({_COUNTS_SQL})
+SELECT c.check_name, c.model, c.severity, CAST(f.failures AS BIGINT) AS failures,
+  CASE WHEN f.failures = 0 THEN 'pass' WHEN c.severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+FROM check_catalog c JOIN f ON f.check_name = c.check_name WHERE c.enabled"""
+
+STORE_FAILURES_SQL = f"""
+WITH f AS ({_COUNTS_SQL})
+SELECT c.check_name, CAST(f.failures AS BIGINT) AS stored_rows
+FROM check_catalog c JOIN f ON f.check_name = c.check_name WHERE c.enabled"""

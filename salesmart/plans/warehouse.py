@@ -207,3 +207,32 @@ def table_row_counts(wh: Warehouse) -> DataFrame:
         .select(F.col("layer").alias("table_schema"), "table_name", "row_count")
         .orderBy("table_schema", "table_name")
     )
+
+
+def _warehouse_counts_sql(calendar: Calendar = Calendar()) -> str:
+    counts = {
+        (STAGING, "stg_store_files"): "SELECT count(*) FROM stg",
+        (INTERMEDIATE, "int_store_unioned"): "SELECT count(*) FROM enriched",
+        (MARTS, "dim_stores"): "SELECT count(*) FROM dim_stores",
+        (MARTS, "dim_customers"): "SELECT count(*) FROM dim_customers",
+        (MARTS, "dim_products"): "SELECT count(*) FROM dim_products",
+        (MARTS, "dim_date"): f"SELECT {max(calendar.days, 0)}",
+        (MARTS, "fct_store_sales"): "SELECT count(*) FROM fct",
+        (REPORTING, "rpt_sales_summary"): f"SELECT count(*) FROM ({reports.sales_summary_sql(calendar)})",
+        (REPORTING, "rpt_monthly_store_sales"): f"SELECT count(*) FROM ({reports.monthly_store_sales_sql(calendar)})",
+        (REPORTING, "rpt_product_performance"): f"SELECT count(*) FROM ({reports.product_performance_sql(calendar)})",
+        (REPORTING, "rpt_customer_sales"): f"SELECT count(*) FROM ({reports.CUSTOMER_SALES_SQL})",
+    }
+    rows = "\nUNION ALL\n".join(
+        f"SELECT '{layer}' AS layer, '{name}' AS table_name, CAST(({sql}) AS BIGINT) AS row_count"
+        for (layer, name), sql in counts.items()
+    )
+    return f"WITH {star.STAR_CTES} {rows}"
+
+
+# Reference SQL (DuckDB) for the published row counts, over a view named
+# store_files_raw.
+BUILD_WAREHOUSE_SQL = _warehouse_counts_sql()
+TABLE_ROW_COUNTS_SQL = (
+    f"SELECT layer AS table_schema, table_name, row_count FROM ({BUILD_WAREHOUSE_SQL}) ORDER BY 1, 2"
+)
