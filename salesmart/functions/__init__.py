@@ -18,6 +18,7 @@ from salesmart.functions.keys import audit_columns, surrogate_key
 from salesmart.functions.measures import (
     avg_order_value,
     cast_amount,
+    cast_measures,
     cast_quantity,
     line_amount,
     money_mean,
@@ -34,6 +35,7 @@ __all__ = [
     "audit_columns",
     "avg_order_value",
     "cast_amount",
+    "cast_measures",
     "cast_quantity",
     "clean_text",
     "current_period_flags",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -78,3 +78,15 @@ def money_sum(c: Column | str) -> Column:
 def money_mean(c: Column | str) -> Column:
     """Mean of the non-NULL amounts, from :func:`money_sum`."""
     return F.try_divide(money_sum(c), F.count(_col(c)).cast("double"))
+
+
+def cast_measures(df: DataFrame) -> DataFrame:
+    """Type the three text measures of raw rows: quantity to a whole number,
+    unit_price and total_amount to doubles (strict)."""
+    return df.withColumns(
+        {
+            "quantity": cast_quantity("quantity"),
+            "unit_price": cast_amount("unit_price"),
+            "total_amount": cast_amount("total_amount"),
+        }
+    )

@@ -43,6 +43,16 @@ def latest_per_key(
     return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop("_version_rank")
 
 
+def join_on_line_key(left: DataFrame, keys: DataFrame, how: str, key: Sequence[str] = LINE_KEY) -> DataFrame:
+    """Join ``left`` with the distinct keys of ``keys`` (NULL equal to NULL).
+
+    Null-safe equality stays an equi-join, so Spark still hashes or sorts on
+    the key and AQE can split a skewed key.
+    """
+    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in key]).distinct()
+    return left.join(k, [left[c].eqNullSafe(k[f"_k_{c}"]) for c in key], how)
+
+
 def raw_as_of(raw: DataFrame, cutoff: str) -> DataFrame:
     """Current line versions as they stood at extraction time ``cutoff``."""
     return latest_per_key(raw.where(F.col("_extracted_at") <= F.lit(cutoff).cast("timestamp"))).select(*RAW_COLUMNS)

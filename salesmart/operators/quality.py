@@ -131,6 +131,11 @@ def orphan_facts(fct: DataFrame, calendar: Calendar) -> DataFrame:
     return fct.agg(F.count_if(~calendar.key_range("date_key")).alias("n"))
 
 
+def date_range(dim_date: DataFrame) -> DataFrame:
+    """One row: the first and last day the calendar covers."""
+    return dim_date.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))
+
+
 def total_amount_mismatches(stg: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """Staged lines whose total differs from quantity x unit price.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import SALE_TIME_PATTERN, parse_timestamp
-from salesmart.functions.measures import cast_amount, cast_quantity, line_amount
+from salesmart.functions.measures import cast_measures, line_amount
 from salesmart.operators.dedupe import LATEST_PER_KEY_SQL, latest_per_key
 from salesmart.schemas import ENRICHED_COLUMNS, STAGED_COLUMNS
 
@@ -18,7 +18,7 @@ def stage_rows(current: DataFrame) -> DataFrame:
     categories lose outer spaces, quantity and amounts are cast strictly and
     payment method is lower-cased.  IDs and payment method are not trimmed.
     """
-    return current.select(
+    return cast_measures(current).select(
         "transaction_id",
         "store_id",
         "product_id",
@@ -26,9 +26,9 @@ def stage_rows(current: DataFrame) -> DataFrame:
         parse_timestamp("transaction_timestamp").alias("transaction_timestamp"),
         F.trim("product_name").alias("product_name"),
         F.trim("category").alias("category"),
-        cast_quantity("quantity").alias("quantity"),
-        cast_amount("unit_price").alias("unit_price"),
-        cast_amount("total_amount").alias("total_amount"),
+        "quantity",
+        "unit_price",
+        "total_amount",
         F.lower("payment_method").alias("payment_method"),
         "_extracted_at",
     )

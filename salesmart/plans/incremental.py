@@ -11,23 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.dedupe import latest_per_key
+from salesmart.operators.dedupe import join_on_line_key, latest_per_key
 from salesmart.operators.lineage import quarantine_reasons
 from salesmart.operators.staging import enrich_sales, stage_rows
 from salesmart.operators.star import fact_sales
-from salesmart.schemas import FACT_COLUMNS, LINE_KEY, RAW_COLUMNS
+from salesmart.schemas import FACT_COLUMNS, RAW_COLUMNS
 from salesmart.streaming import versioned
 
 # Rules whose failure would make staging fail the whole job.
 UNSTAGEABLE_REASONS = ["bad_quantity", "bad_unit_price", "bad_total_amount"]
 
 
-def _same_keys(left: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Join on the line key, NULL equal to NULL (a null-safe equi-join)."""
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in LINE_KEY]).distinct()
-    return left.join(k, [left[c].eqNullSafe(k[f"_k_{c}"]) for c in LINE_KEY], how)
-
-
 def set_aside_unstageable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows staging can type, rows whose numbers cannot be read).
 
@@ -51,10 +45,10 @@ def merge_fact(target: DataFrame, old_raw: DataFrame, new_raw: DataFrame) -> Dat
     rows again gives the same fact.
     """
     incoming = latest_per_key(new_raw.select(*RAW_COLUMNS))
-    previous = _same_keys(old_raw.select(*RAW_COLUMNS), incoming, "left_semi")
+    previous = join_on_line_key(old_raw.select(*RAW_COLUMNS), incoming, "left_semi")
     winners = latest_per_key(previous.unionByName(incoming))
     changed = fact_sales(enrich_sales(stage_rows(winners)))
-    kept = _same_keys(target.select(*FACT_COLUMNS), incoming, "left_anti")
+    kept = join_on_line_key(target.select(*FACT_COLUMNS), incoming, "left_anti")
     return kept.unionByName(changed.select(*FACT_COLUMNS))
 
 

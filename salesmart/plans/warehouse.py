@@ -15,6 +15,7 @@ columns, and survives the loss of executors.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -46,9 +47,6 @@ PUBLISHED_TABLES = [
     (REPORTING, "rpt_customer_sales"),
 ]
 
-VIEW_LAYERS = (STAGING, INTERMEDIATE)
-
-
 def table_location(target_dir: str, layer: str, name: str) -> str:
     return os.path.join(target_dir, layer, name)
 
@@ -119,41 +117,23 @@ class Warehouse:
         return reduce(DataFrame.unionByName, parts)
 
 
-def build_models(raw: DataFrame, calendar: Calendar) -> dict[str, DataFrame]:
-    """The eleven models as lazy DataFrames, without publishing anything."""
-    spark = raw.sparkSession
-    stg = stage_sales(raw)
-    enriched = enrich_sales(stg)
-    fct = star.fact_sales(enriched)
-    products = star.dim_products(enriched)
-    return {
-        "stg_store_files": stg,
-        "int_store_unioned": enriched,
-        "dim_stores": star.dim_stores(enriched),
-        "dim_customers": star.dim_customers(enriched),
-        "dim_products": products,
-        "dim_date": calendar.frame(spark),
-        "fct_store_sales": fct,
-        "rpt_sales_summary": reports.sales_summary(fct, calendar),
-        "rpt_monthly_store_sales": reports.monthly_store_sales(fct, calendar),
-        "rpt_product_performance": reports.product_performance(fct, products, calendar),
-        "rpt_customer_sales": reports.customer_sales(fct),
-    }
-
-
 def build_warehouse(
     raw: DataFrame,
     target_dir: str,
     calendar: Calendar = Calendar(),
     fact_partition_by: list[str] | None = None,
+    layers: Iterable[str] | None = None,
 ) -> Warehouse:
     """Build and publish staging, intermediate, dimensions, calendar, fact and
-    reports from the raw log, in dependency order.
+    reports from the raw log, in dependency order; ``layers`` limits which of
+    marts and reporting are published (staging and intermediate always are,
+    as everything else is built from them).
 
     The intermediate layer is built first (the dimensions and the fact read
     it), then the dimensions, the fact, and the reports from the stored fact.
     """
     spark = raw.sparkSession
+    wanted = set(layers) if layers is not None else {STAGING, INTERMEDIATE, MARTS, REPORTING}
     wh = Warehouse(target_dir, calendar)
 
     enriched_lazy = enrich_sales(stage_sales(raw))
@@ -163,26 +143,33 @@ def build_warehouse(
     wh.tables[(STAGING, "stg_store_files")] = publish_view(enriched.select(*STAGED_COLUMNS), STAGING, "stg_store_files")
     wh.tables[(INTERMEDIATE, "int_store_unioned")] = publish_view(enriched, INTERMEDIATE, "int_store_unioned")
 
-    products = publish_table(star.dim_products(enriched), target_dir, MARTS, "dim_products")
-    wh.tables[(MARTS, "dim_stores")] = publish_table(star.dim_stores(enriched), target_dir, MARTS, "dim_stores")
-    wh.tables[(MARTS, "dim_customers")] = publish_table(star.dim_customers(enriched), target_dir, MARTS, "dim_customers")
-    wh.tables[(MARTS, "dim_products")] = products
-    wh.tables[(MARTS, "dim_date")] = publish_table(calendar.frame(spark), target_dir, MARTS, "dim_date")
-    fct = publish_table(star.fact_sales(enriched), target_dir, MARTS, "fct_store_sales", fact_partition_by)
-    wh.tables[(MARTS, "fct_store_sales")] = fct
-
-    wh.tables[(REPORTING, "rpt_sales_summary")] = publish_table(
-        reports.sales_summary(fct, calendar), target_dir, REPORTING, "rpt_sales_summary"
-    )
-    wh.tables[(REPORTING, "rpt_monthly_store_sales")] = publish_table(
-        reports.monthly_store_sales(fct, calendar), target_dir, REPORTING, "rpt_monthly_store_sales"
-    )
-    wh.tables[(REPORTING, "rpt_product_performance")] = publish_table(
-        reports.product_performance(fct, products, calendar), target_dir, REPORTING, "rpt_product_performance"
-    )
-    wh.tables[(REPORTING, "rpt_customer_sales")] = publish_table(
-        reports.customer_sales(fct), target_dir, REPORTING, "rpt_customer_sales"
-    )
+    if MARTS in wanted:
+        products = publish_table(star.dim_products(enriched), target_dir, MARTS, "dim_products")
+        wh.tables[(MARTS, "dim_stores")] = publish_table(star.dim_stores(enriched), target_dir, MARTS, "dim_stores")
+        wh.tables[(MARTS, "dim_customers")] = publish_table(
+            star.dim_customers(enriched), target_dir, MARTS, "dim_customers"
+        )
+        wh.tables[(MARTS, "dim_products")] = products
+        wh.tables[(MARTS, "dim_date")] = publish_table(calendar.frame(spark), target_dir, MARTS, "dim_date")
+        fct = publish_table(star.fact_sales(enriched), target_dir, MARTS, "fct_store_sales", fact_partition_by)
+        wh.tables[(MARTS, "fct_store_sales")] = fct
+    else:
+        products = star.dim_products(enriched)
+        fct = star.fact_sales(enriched)
+
+    if REPORTING in wanted:
+        wh.tables[(REPORTING, "rpt_sales_summary")] = publish_table(
+            reports.sales_summary(fct, calendar), target_dir, REPORTING, "rpt_sales_summary"
+        )
+        wh.tables[(REPORTING, "rpt_monthly_store_sales")] = publish_table(
+            reports.monthly_store_sales(fct, calendar), target_dir, REPORTING, "rpt_monthly_store_sales"
+        )
+        wh.tables[(REPORTING, "rpt_product_performance")] = publish_table(
+            reports.product_performance(fct, products, calendar), target_dir, REPORTING, "rpt_product_performance"
+        )
+        wh.tables[(REPORTING, "rpt_customer_sales")] = publish_table(
+            reports.customer_sales(fct), target_dir, REPORTING, "rpt_customer_sales"
+        )
     return wh
 
 

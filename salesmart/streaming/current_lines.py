@@ -28,8 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import parse_timestamp
 from salesmart.functions.measures import MONEY_DECIMAL, try_cast_amount, try_cast_quantity
-from salesmart.operators.dedupe import latest_per_key
-from salesmart.schemas import LINE_KEY, RAW_COLUMNS, RAW_SCHEMA
+from salesmart.operators.dedupe import join_on_line_key, latest_per_key
+from salesmart.schemas import RAW_COLUMNS, RAW_SCHEMA
 from salesmart.streaming import versioned
 from salesmart.streaming.file_sync import LOG_SCHEMA
 
@@ -46,13 +46,6 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def _same_keys(left: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Join on the line key with NULL equal to NULL."""
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in LINE_KEY]).distinct()
-    cond = [left[c].eqNullSafe(k[f"_k_{c}"]) for c in LINE_KEY]
-    return left.join(k, cond, how)
-
-
 def _contributions(lines: DataFrame, sign: int) -> DataFrame:
     """Per (sale date, store): line count and sums of the staged measures.
 
@@ -125,8 +118,8 @@ class CurrentLines:
         )
         # the batch is read three times below; keep it instead of re-reading
         incoming = latest_per_key(batch.select(*RAW_COLUMNS)).persist()
-        old_versions = _same_keys(prev, incoming, "left_semi")
-        unchanged = _same_keys(prev, incoming, "left_anti")
+        old_versions = join_on_line_key(prev, incoming, "left_semi")
+        unchanged = join_on_line_key(prev, incoming, "left_anti")
         current = latest_per_key(old_versions.unionByName(incoming))
         if self.totals_dir is not None:
             prev_t = versioned.committed_version(spark, self.totals_dir, below=epoch_id)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from salesmart import jobs
-from salesmart.operators import reports, star
+from salesmart.operators import star
 from salesmart.sources.calendar import Calendar
 
 
