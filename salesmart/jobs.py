@@ -398,3 +398,13 @@ def partitioned_fact(spark: SparkSession, source_dir: str, target_dir: str | Non
     """Publish the fact partitioned by date_key and read it back."""
     target_dir = target_dir or work_dir(spark, "partitioned-fact", source_dir)
     return incremental.publish_fact_partitioned(_fact(spark, source_dir), f"{target_dir}/fct_store_sales")
+
+
+def store_hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.hourly_sales_profile(_fact(spark, source_dir), _calendar())
+
+
+def store_category_revenue_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category mix per store over dated current lines (categories as staged)."""
+    cal = _calendar()
+    return analytics.store_category_mix(_enriched(spark, source_dir).where(cal.contains("transaction_date")))

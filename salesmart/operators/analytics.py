@@ -493,3 +493,44 @@ def approx_distinct_products_store_month(fact_with_calendar: DataFrame) -> DataF
     return fact_with_calendar.groupBy("year", "month", "store_id").agg(
         approx_distinct("product_id").alias("approx_products")
     )
+
+
+def hourly_sales_profile(fct: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per store (NULL its own group) and hour of the sale's wall-clock time:
+    lines, distinct transactions and sales, for staffing by hour."""
+    return (
+        calendar_days(fct, calendar)
+        .groupBy("store_id", F.hour("transaction_timestamp").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.countDistinct("transaction_id").alias("transactions"),
+            money_sum("total_amount").alias("sales"),
+        )
+    )
+
+
+def store_category_mix(performance_lines: DataFrame) -> DataFrame:
+    """Per store and product category (NULL its own group): revenue, and its
+    share of the store's revenue.  The window holds one store's categories."""
+    per = performance_lines.groupBy("store_id", "category").agg(F.sum(_dec("total_amount")).alias("rev"))
+    store = Window.partitionBy("store_id")
+    return per.select(
+        "store_id",
+        "category",
+        F.col("rev").cast("double").alias("revenue"),
+        safe_divide(F.col("rev").cast("double"), F.sum("rev").over(store).cast("double")).alias("share"),
+    )
+
+
+HOURLY_SALES_PROFILE_SQL = f"""WITH {STAR_CTES}
+SELECT store_id, CAST(hour(transaction_timestamp) AS INTEGER) AS hour, count(*) AS lines,
+  count(DISTINCT transaction_id) AS transactions, {_money_sql("total_amount")} AS sales
+FROM fct WHERE {_DATED} GROUP BY 1, 2"""
+
+STORE_CATEGORY_MIX_SQL = f"""WITH {STAR_CTES},
+c AS (SELECT e.store_id, e.category, sum(CAST(e.total_amount AS DECIMAL(28,6))) AS rev
+      FROM enriched e WHERE e.{_DATED} GROUP BY 1, 2)
+SELECT store_id, category, CAST(rev AS DOUBLE) AS revenue,
+  CASE WHEN sum(rev) OVER (PARTITION BY store_id) <> 0
+       THEN CAST(rev AS DOUBLE) / CAST(sum(rev) OVER (PARTITION BY store_id) AS DOUBLE) END AS share
+FROM c"""
