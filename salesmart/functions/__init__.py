@@ -4,6 +4,8 @@ from salesmart.functions.dates import (
     as_of_date,
     current_period_flags,
     date_key,
+    date_keys,
+    date_labels,
     date_parts,
     day_name,
     is_weekend,
@@ -40,6 +42,8 @@ __all__ = [
     "clean_text",
     "current_period_flags",
     "date_key",
+    "date_keys",
+    "date_labels",
     "date_parts",
     "day_name",
     "is_weekend",
