@@ -52,3 +52,15 @@ def test_dimension_scan_prunes_columns(spark, sf_small):
 def test_calendar_join_is_a_range_filter(spark, sf_small):
     text = plan_text(jobs.daily_sales_summary(spark, sf_small))
     assert "Join" not in text.replace("WindowGroupLimit", "")
+
+
+def test_product_lines_are_summed_before_the_product_join(spark, sf_small):
+    df = jobs.product_monthly_performance(spark, sf_small)
+    text = df._jdf.queryExecution().sparkPlan().toString()
+    join_at = text.index("Join")
+    # an aggregation over the fact sits below (after, in the tree text) the join
+    assert "HashAggregate" in text[join_at:]
+
+
+def test_reconciliation_on_sample_tables(spark, sf_small):
+    assert all(r["matches"] for r in jobs.reconcile_reports(spark, sf_small).collect())
