@@ -62,14 +62,16 @@ def check_unique_combination(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` equals no parent ``field``.
 
-    A left anti join: the parent is a dimension whose size is not known up
-    front, so the strategy is left to the planner and AQE.
+    The child's distinct values are found first (combined map side, so a
+    value held by a large share of the rows is one row per task), only those
+    are checked against the parent, and the child rows are then matched to
+    the few orphan values, a join AQE turns into a broadcast when the orphans
+    are few.
     """
+    values = child.where(F.col(col).isNotNull()).select(F.col(col).alias("_v")).distinct()
     keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-    return (
-        child.where(F.col(col).isNotNull())
-        .join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
-    )
+    orphans = values.join(keys, F.col("_v") == F.col("_parent_key"), "left_anti")
+    return child.join(orphans, F.col(col) == F.col("_v"), "left_semi")
 
 
 def relationships_report(fct: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
