@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import iso_weekday
 from salesmart.functions.measures import MONEY_DECIMAL, money_sum, safe_divide
 from salesmart.functions.text import standardize_payment_method
+from salesmart.operators import reports
 from salesmart.operators.star import STAR_CTES, calendar_days
 from salesmart.sources.calendar import Calendar
 
@@ -534,3 +535,32 @@ SELECT store_id, category, CAST(rev AS DOUBLE) AS revenue,
   CASE WHEN sum(rev) OVER (PARTITION BY store_id) <> 0
        THEN CAST(rev AS DOUBLE) / CAST(sum(rev) OVER (PARTITION BY store_id) AS DOUBLE) END AS share
 FROM c"""
+
+
+def _dec_total(sql: str, col: str) -> str:
+    return f"(SELECT sum(CAST({col} AS DECIMAL(28,6))) FROM ({sql}) q)"
+
+
+def _report_reconciliation_sql() -> str:
+    dated = f"(SELECT sum(CAST(total_amount AS DECIMAL(28,6))) FROM fct WHERE {_DATED})"
+    everything = "(SELECT sum(CAST(total_amount AS DECIMAL(28,6))) FROM fct)"
+    paired = f"""(SELECT sum(CAST(f.total_amount AS DECIMAL(28,6))) FROM fct f
+      JOIN dim_products p ON f.product_id = p.product_id WHERE f.{_DATED})"""
+    rows = [
+        ("rpt_sales_summary", _dec_total(reports.sales_summary_sql(), "total_sales"), dated),
+        ("rpt_monthly_store_sales", _dec_total(reports.monthly_store_sales_sql(), "monthly_sales"), dated),
+        ("rpt_customer_sales", _dec_total(reports.CUSTOMER_SALES_SQL, "lifetime_value"), everything),
+        ("rpt_product_performance", _dec_total(reports.product_performance_sql(), "revenue"), paired),
+    ]
+    body = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, CAST({got} AS DOUBLE) AS report_total, CAST({want} AS DOUBLE) AS expected_total"
+        for name, got, want in rows
+    )
+    return f"""WITH {STAR_CTES}, t AS ({body})
+SELECT report, report_total, expected_total,
+  abs(coalesce(report_total, 0) - coalesce(expected_total, 0)) <= 1e-6 * greatest(1, abs(coalesce(expected_total, 0))) AS matches
+FROM t"""
+
+
+# Reference SQL (DuckDB) for the reconciliation of the four reports.
+REPORT_RECONCILIATION_SQL = _report_reconciliation_sql()

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -89,6 +90,23 @@ def read_published(spark: SparkSession, target_dir: str, layer: str, name: str)
     return spark.read.parquet(table_location(target_dir, layer, name))
 
 
+# Tables of one layer do not depend on each other, so they are written as
+# concurrent Spark jobs; the scheduler interleaves their tasks.
+PUBLISH_THREADS = 4
+
+
+def _publish_all(
+    target_dir: str, layer: str, tables: dict[str, tuple[DataFrame, list[str] | None]]
+) -> dict[str, DataFrame]:
+    """Publish independent tables of one layer concurrently, in name order of
+    the given mapping; returns the stored tables."""
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        futures = {
+            name: pool.submit(publish_table, df, target_dir, layer, name, part) for name, (df, part) in tables.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
+
+
 @dataclass
 class Warehouse:
     """The published tables of one build, keyed by (layer, name)."""
@@ -144,32 +162,35 @@ def build_warehouse(
     wh.tables[(INTERMEDIATE, "int_store_unioned")] = publish_view(enriched, INTERMEDIATE, "int_store_unioned")
 
     if MARTS in wanted:
-        products = publish_table(star.dim_products(enriched), target_dir, MARTS, "dim_products")
-        wh.tables[(MARTS, "dim_stores")] = publish_table(star.dim_stores(enriched), target_dir, MARTS, "dim_stores")
-        wh.tables[(MARTS, "dim_customers")] = publish_table(
-            star.dim_customers(enriched), target_dir, MARTS, "dim_customers"
+        marts = _publish_all(
+            target_dir,
+            MARTS,
+            {
+                "dim_stores": (star.dim_stores(enriched), None),
+                "dim_customers": (star.dim_customers(enriched), None),
+                "dim_products": (star.dim_products(enriched), None),
+                "dim_date": (calendar.frame(spark), None),
+                "fct_store_sales": (star.fact_sales(enriched), fact_partition_by),
+            },
         )
-        wh.tables[(MARTS, "dim_products")] = products
-        wh.tables[(MARTS, "dim_date")] = publish_table(calendar.frame(spark), target_dir, MARTS, "dim_date")
-        fct = publish_table(star.fact_sales(enriched), target_dir, MARTS, "fct_store_sales", fact_partition_by)
-        wh.tables[(MARTS, "fct_store_sales")] = fct
+        wh.tables.update({(MARTS, n): df for n, df in marts.items()})
+        products, fct = marts["dim_products"], marts["fct_store_sales"]
     else:
         products = star.dim_products(enriched)
         fct = star.fact_sales(enriched)
 
     if REPORTING in wanted:
-        wh.tables[(REPORTING, "rpt_sales_summary")] = publish_table(
-            reports.sales_summary(fct, calendar), target_dir, REPORTING, "rpt_sales_summary"
-        )
-        wh.tables[(REPORTING, "rpt_monthly_store_sales")] = publish_table(
-            reports.monthly_store_sales(fct, calendar), target_dir, REPORTING, "rpt_monthly_store_sales"
-        )
-        wh.tables[(REPORTING, "rpt_product_performance")] = publish_table(
-            reports.product_performance(fct, products, calendar), target_dir, REPORTING, "rpt_product_performance"
-        )
-        wh.tables[(REPORTING, "rpt_customer_sales")] = publish_table(
-            reports.customer_sales(fct), target_dir, REPORTING, "rpt_customer_sales"
+        rpts = _publish_all(
+            target_dir,
+            REPORTING,
+            {
+                "rpt_sales_summary": (reports.sales_summary(fct, calendar), None),
+                "rpt_monthly_store_sales": (reports.monthly_store_sales(fct, calendar), None),
+                "rpt_product_performance": (reports.product_performance(fct, products, calendar), None),
+                "rpt_customer_sales": (reports.customer_sales(fct), None),
+            },
         )
+        wh.tables.update({(REPORTING, n): df for n, df in rpts.items()})
     return wh
 
 
