@@ -408,3 +408,11 @@ def store_category_revenue_mix(spark: SparkSession, source_dir: str) -> DataFram
     """Category mix per store over dated current lines (categories as staged)."""
     cal = _calendar()
     return analytics.store_category_mix(_enriched(spark, source_dir).where(cal.contains("transaction_date")))
+
+
+def store_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.store_return_rate(star.fact_with_calendar(_fact(spark, source_dir), _calendar()))
+
+
+def product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_price_history(_fact(spark, source_dir))
