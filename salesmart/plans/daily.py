@@ -38,8 +38,12 @@ def daily_run(
     bad.write.mode("overwrite").parquet(os.path.join(target_dir, "quarantine"))
     wh = build_warehouse(good, target_dir, calendar)
     specs = checks.select_checks(checks.load_catalog(catalog))
-    report = checks.quality_report(specs, wh)
-    stored = report.persist()
+    # The report is written and read back rather than cached: a cached plan
+    # would be matched again by the next night's identical plan while its
+    # files have been replaced.
+    report_path = os.path.join(target_dir, "quality_report")
+    checks.quality_report(specs, wh).write.mode("overwrite").parquet(report_path)
+    stored = spark.read.parquet(report_path)
     failing = [r["check_name"] for r in stored.where(F.col("failures") > 0).select("check_name").collect()]
     checks.store_failures([s for s in specs if s.check_name in failing], wh, target_dir)
     return stored

@@ -118,10 +118,17 @@ class CurrentLines:
         )
         # the batch is read three times below; keep it instead of re-reading
         incoming = latest_per_key(batch.select(*RAW_COLUMNS)).persist()
+        try:
+            self._merge(spark, prev, incoming, epoch_id)
+        finally:
+            incoming.unpersist()
+
+    def _merge(self, spark: SparkSession, prev: DataFrame, incoming: DataFrame, epoch_id: int) -> None:
         old_versions = join_on_line_key(prev, incoming, "left_semi")
         unchanged = join_on_line_key(prev, incoming, "left_anti")
         current = latest_per_key(old_versions.unionByName(incoming))
-        if self.totals_dir is not None:
+        done_t = versioned.committed_version(spark, self.totals_dir) if self.totals_dir is not None else None
+        if self.totals_dir is not None and (done_t is None or done_t < epoch_id):
             prev_t = versioned.committed_version(spark, self.totals_dir, below=epoch_id)
             prev_totals = (
                 versioned.read_version(spark, self.totals_dir, prev_t)
@@ -131,7 +138,6 @@ class CurrentLines:
             totals = merge_totals(prev_totals, _contributions(current, 1), _contributions(old_versions, -1))
             versioned.write_version(totals, self.totals_dir, epoch_id)
         versioned.write_version(unchanged.unionByName(current), self.table_dir, epoch_id)
-        incoming.unpersist()
 
     def start(self, log_stream: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
         writer = log_stream.writeStream.foreachBatch(self.upsert).option("checkpointLocation", checkpoint_dir)
