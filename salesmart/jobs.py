@@ -296,8 +296,11 @@ def arrival_lag_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.arrival_lag(read_raw(spark, source_dir))
 
 
-def quarantined_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lineage.quarantine_bad_lines(read_raw(spark, source_dir))
+def quarantined_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the raw rows that cannot be staged cleanly to a quarantine table
+    and return it."""
+    target_dir = target_dir or work_dir(spark, "quarantine", source_dir)
+    return lineage.quarantine(read_raw(spark, source_dir), f"{target_dir}/quarantine")[1]
 
 
 def lines_as_of(spark: SparkSession, source_dir: str, cutoff: str) -> DataFrame:

@@ -62,6 +62,14 @@ def quarantine_bad_lines(raw: DataFrame) -> DataFrame:
     return split_quarantine(raw)[1]
 
 
+def quarantine(raw: DataFrame, quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the failing rows to the quarantine table at ``quarantine_dir``
+    (replacing an earlier run) and return (rows passed on, stored quarantine)."""
+    clean, bad = split_quarantine(raw)
+    bad.write.mode("overwrite").parquet(quarantine_dir)
+    return clean, raw.sparkSession.read.parquet(quarantine_dir)
+
+
 def sync_batch_summary(raw: DataFrame) -> DataFrame:
     """Per extraction stamp: rows, line keys, first-seen keys, resent keys
     and exact repeat rows.
