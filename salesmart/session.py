@@ -32,9 +32,13 @@ def apply_recommended(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """A folder every executor can reach: ``spark.checkpoint.dir`` when set,
     else the SQL warehouse folder."""
-    conf = spark.sparkContext.getConf()
-    base = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return base
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        try:
+            base = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            base = None
+    return base or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def work_dir(spark: SparkSession, job: str, *parts: str) -> str:
