@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators import reports
 from salesmart.operators.dedupe import join_on_line_key, latest_per_key
 from salesmart.operators.lineage import quarantine_reasons
 from salesmart.operators.staging import enrich_sales, stage_rows
 from salesmart.operators.star import fact_sales
 from salesmart.schemas import FACT_COLUMNS, RAW_COLUMNS
+from salesmart.sources.calendar import Calendar
 from salesmart.streaming import versioned
 
 # Rules whose failure would make staging fail the whole job.
@@ -71,3 +73,36 @@ def publish_fact_partitioned(fct: DataFrame, path: str) -> DataFrame:
     read only the matching partition folders."""
     fct.select(*FACT_COLUMNS).write.mode("overwrite").partitionBy("date_key").parquet(path)
     return fct.sparkSession.read.parquet(path).select(*FACT_COLUMNS)
+
+
+def affected_dates(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
+    """Sale dates whose daily figures a merge of ``new_raw`` can change: the
+    dates of the new versions and of the versions they replace."""
+    incoming = latest_per_key(new_raw.select(*RAW_COLUMNS))
+    previous = join_on_line_key(old_raw.select(*RAW_COLUMNS), incoming, "left_semi")
+    dated = fact_sales(enrich_sales(stage_rows(latest_per_key(previous))))
+    fresh = fact_sales(enrich_sales(stage_rows(incoming)))
+    return (
+        dated.select("transaction_date")
+        .unionByName(fresh.select("transaction_date"))
+        .where(F.col("transaction_date").isNotNull())
+        .distinct()
+    )
+
+
+def refresh_sales_summary(
+    summary: DataFrame, fact: DataFrame, dates: DataFrame, calendar: Calendar
+) -> DataFrame:
+    """The daily summary with the rows of ``dates`` recomputed from ``fact``
+    and every other day kept as it was.
+
+    ``dates`` holds at most one row per calendar day, a bound known before
+    anything runs, so it is broadcast to both sides; on a fact partitioned by
+    date key only the touched days are read.
+    """
+    days = dates.where(calendar.contains("transaction_date")).select("transaction_date")
+    if calendar.broadcastable():
+        days = F.broadcast(days)
+    fresh = reports.sales_summary(fact.join(days, "transaction_date", "left_semi"), calendar)
+    kept = summary.join(days.withColumnRenamed("transaction_date", "date"), "date", "left_anti")
+    return kept.unionByName(fresh)

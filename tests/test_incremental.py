@@ -88,3 +88,21 @@ def test_build_warehouse_rerun_replaces(spark, scratch):
 def test_calendar_edges(spark, days):
     cal = Calendar("2026-01-05", days)
     assert cal.frame(spark).count() == days
+
+
+def test_refresh_summary_after_merge_equals_rebuild(spark, scratch):
+    from salesmart.operators.reports import sales_summary
+
+    raw = golden_raw(spark, f"{scratch}/landing").cache()
+    cal = Calendar(as_of=AS_OF)
+    cut = dt.datetime(2026, 3, 1, 12)
+    old = raw.where(F.col("_extracted_at") < F.lit(cut))
+    new = raw.where(F.col("_extracted_at") >= F.lit(cut))
+    old_fact = fact_sales(enrich_sales(stage_sales(old)))
+    new_fact = incremental.merge_fact(old_fact, old, new)
+    dates = incremental.affected_dates(old, new)
+    assert sorted(r[0].isoformat() for r in dates.collect()) == ["2026-01-05", "2026-02-02"]
+    refreshed = incremental.refresh_sales_summary(sales_summary(old_fact, cal), new_fact, dates, cal)
+    assert multiset(refreshed) == multiset(sales_summary(fact_sales(enrich_sales(stage_sales(raw))), cal))
+    plan = refreshed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
