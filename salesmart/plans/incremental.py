@@ -106,3 +106,25 @@ def refresh_sales_summary(
     fresh = reports.sales_summary(fact.join(days, "transaction_date", "left_semi"), calendar)
     kept = summary.join(days.withColumnRenamed("transaction_date", "date"), "date", "left_anti")
     return kept.unionByName(fresh)
+
+
+def refresh_monthly_store_sales(
+    monthly: DataFrame, fact: DataFrame, dates: DataFrame, calendar: Calendar
+) -> DataFrame:
+    """Monthly store sales with every month containing one of ``dates``
+    recomputed from ``fact`` and the other months kept.  Distinct
+    transaction counts do not add up across days, so whole months are
+    recomputed; the month list is bounded by the calendar and broadcast."""
+    months = (
+        dates.where(calendar.contains("transaction_date"))
+        .select(F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month"))
+        .distinct()
+    )
+    if calendar.broadcastable():
+        months = F.broadcast(months)
+    touched = fact.withColumns({"year": F.year("transaction_date"), "month": F.month("transaction_date")}).join(
+        months, ["year", "month"], "left_semi"
+    )
+    fresh = reports.monthly_store_sales(touched.drop("year", "month"), calendar)
+    kept = monthly.join(months, ["year", "month"], "left_anti")
+    return kept.unionByName(fresh)

@@ -40,7 +40,7 @@ def test_incremental_filter_is_pushed_to_the_scan(spark, scratch):
 
 
 def multiset(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_merge_equals_rebuild_and_is_idempotent(spark, scratch):
@@ -106,3 +106,18 @@ def test_refresh_summary_after_merge_equals_rebuild(spark, scratch):
     assert multiset(refreshed) == multiset(sales_summary(fact_sales(enrich_sales(stage_sales(raw))), cal))
     plan = refreshed._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_refresh_monthly_after_merge_equals_rebuild(spark, scratch):
+    from salesmart.operators.reports import monthly_store_sales
+
+    raw = golden_raw(spark, f"{scratch}/landing").cache()
+    cal = Calendar(as_of=AS_OF)
+    cut = dt.datetime(2026, 3, 1, 12)
+    old = raw.where(F.col("_extracted_at") < F.lit(cut))
+    new = raw.where(F.col("_extracted_at") >= F.lit(cut))
+    old_fact = fact_sales(enrich_sales(stage_sales(old)))
+    new_fact = incremental.merge_fact(old_fact, old, new)
+    dates = incremental.affected_dates(old, new)
+    refreshed = incremental.refresh_monthly_store_sales(monthly_store_sales(old_fact, cal), new_fact, dates, cal)
+    assert multiset(refreshed) == multiset(monthly_store_sales(fact_sales(enrich_sales(stage_sales(raw))), cal))
