@@ -128,3 +128,22 @@ def refresh_monthly_store_sales(
     fresh = reports.monthly_store_sales(touched.drop("year", "month"), calendar)
     kept = monthly.join(months, ["year", "month"], "left_anti")
     return kept.unionByName(fresh)
+
+
+def affected_customers(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
+    """Customer ids (NULL included) of the new versions and of the versions
+    they replace: the customers whose lifetime figures a merge can change."""
+    incoming = latest_per_key(new_raw.select(*RAW_COLUMNS))
+    previous = latest_per_key(join_on_line_key(old_raw.select(*RAW_COLUMNS), incoming, "left_semi"))
+    return previous.select("customer_id").unionByName(incoming.select("customer_id")).distinct()
+
+
+def refresh_customer_sales(customer_sales: DataFrame, fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer sales with the rows of ``customers`` recomputed from ``fact``
+    and every other customer kept.  The customer list grows with the merged
+    lines, not with history, and is joined null-safely (the NULL customer is
+    one group); the planner decides whether to broadcast it."""
+    ids = customers.select(F.col("customer_id").alias("_c")).distinct()
+    touched = fact.join(ids, fact["customer_id"].eqNullSafe(ids["_c"]), "left_semi")
+    kept = customer_sales.join(ids, customer_sales["customer_id"].eqNullSafe(ids["_c"]), "left_anti")
+    return kept.unionByName(reports.customer_sales(touched))

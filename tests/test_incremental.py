@@ -121,3 +121,18 @@ def test_refresh_monthly_after_merge_equals_rebuild(spark, scratch):
     dates = incremental.affected_dates(old, new)
     refreshed = incremental.refresh_monthly_store_sales(monthly_store_sales(old_fact, cal), new_fact, dates, cal)
     assert multiset(refreshed) == multiset(monthly_store_sales(fact_sales(enrich_sales(stage_sales(raw))), cal))
+
+
+def test_refresh_customers_after_merge_equals_rebuild(spark, scratch):
+    from salesmart.operators.reports import customer_sales
+
+    raw = golden_raw(spark, f"{scratch}/landing").cache()
+    cut = dt.datetime(2026, 3, 1, 12)
+    old = raw.where(F.col("_extracted_at") < F.lit(cut))
+    new = raw.where(F.col("_extracted_at") >= F.lit(cut))
+    old_fact = fact_sales(enrich_sales(stage_sales(old)))
+    new_fact = incremental.merge_fact(old_fact, old, new)
+    who = incremental.affected_customers(old, new)
+    assert sorted(r[0] for r in who.collect()) == ["C1", "C4"]
+    refreshed = incremental.refresh_customer_sales(customer_sales(old_fact), new_fact, who)
+    assert multiset(refreshed) == multiset(customer_sales(fact_sales(enrich_sales(stage_sales(raw)))))
