@@ -108,26 +108,32 @@ def refresh_sales_summary(
     return kept.unionByName(fresh)
 
 
+def _touched_months(dates: DataFrame, calendar: Calendar) -> DataFrame:
+    """(year, month) of the calendar days in ``dates``; at most one row per
+    calendar month, so broadcast when the calendar is."""
+    months = (
+        dates.where(calendar.contains("transaction_date"))
+        .select(F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month"))
+        .distinct()
+    )
+    return F.broadcast(months) if calendar.broadcastable() else months
+
+
+def _fact_in_months(fact: DataFrame, months: DataFrame) -> DataFrame:
+    with_month = fact.withColumns({"year": F.year("transaction_date"), "month": F.month("transaction_date")})
+    return with_month.join(months, ["year", "month"], "left_semi").drop("year", "month")
+
+
 def refresh_monthly_store_sales(
     monthly: DataFrame, fact: DataFrame, dates: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """Monthly store sales with every month containing one of ``dates``
     recomputed from ``fact`` and the other months kept.  Distinct
     transaction counts do not add up across days, so whole months are
-    recomputed; the month list is bounded by the calendar and broadcast."""
-    months = (
-        dates.where(calendar.contains("transaction_date"))
-        .select(F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month"))
-        .distinct()
-    )
-    if calendar.broadcastable():
-        months = F.broadcast(months)
-    touched = fact.withColumns({"year": F.year("transaction_date"), "month": F.month("transaction_date")}).join(
-        months, ["year", "month"], "left_semi"
-    )
-    fresh = reports.monthly_store_sales(touched.drop("year", "month"), calendar)
-    kept = monthly.join(months, ["year", "month"], "left_anti")
-    return kept.unionByName(fresh)
+    recomputed."""
+    months = _touched_months(dates, calendar)
+    fresh = reports.monthly_store_sales(_fact_in_months(fact, months), calendar)
+    return monthly.join(months, ["year", "month"], "left_anti").unionByName(fresh)
 
 
 def affected_customers(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
