@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ from salesmart.functions.measures import line_amount
 from salesmart.operators import quality as Q
 from salesmart.plans.warehouse import Warehouse
 
+STORE_THREADS = 4
+
 ROW_CHECKS = {"not_null", "negative_sales", "invalid_quantity", "missing_category", "future_transactions", "amount_check"}
 
 
@@ -177,16 +180,20 @@ def store_failures(specs: list[CheckSpec], wh: Warehouse, target_dir: str) -> Da
     The rows are written from the executors; the counts are read back from
     the stored tables' Parquet footers.
     """
-    spark = wh[specs[0].model].sparkSession if specs else None
-    parts = []
-    for s in specs:
+    spark = next(iter(wh.tables.values())).sparkSession
+    if not specs:
+        return spark.createDataFrame([], "check_name string, stored_rows bigint")
+
+    def store(s: CheckSpec) -> DataFrame:
         path = os.path.join(target_dir, "failures", s.check_name)
         violations(s, wh).write.mode("overwrite").parquet(path)
-        parts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("stored_rows")).select(
-                F.lit(s.check_name).alias("check_name"), "stored_rows"
-            )
+        return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("stored_rows")).select(
+            F.lit(s.check_name).alias("check_name"), "stored_rows"
         )
+
+    # each check writes its own table; they are independent Spark jobs
+    with ThreadPoolExecutor(max_workers=STORE_THREADS) as pool:
+        parts = list(pool.map(store, specs))
     return reduce(DataFrame.unionByName, parts)
 
 
