@@ -148,6 +148,9 @@ def failure_counts(specs: list[CheckSpec], wh: Warehouse) -> DataFrame:
             F.array(*[F.struct(F.lit(s.check_name).alias("check_name"), F.col(f"c{i}").alias("failures")) for i, s in enumerate(group)])
         )
         parts.append(counts.select(stacked.alias("r")).select("r.check_name", "r.failures"))
+    if not parts:
+        spark = next(iter(wh.tables.values())).sparkSession
+        return spark.createDataFrame([], "check_name string, failures bigint")
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -157,6 +160,9 @@ def quality_report(specs: list[CheckSpec], wh: Warehouse) -> DataFrame:
     status is pass without failures, else fail for severity error and warn
     for severity warn.
     """
+    if not specs:
+        spark = next(iter(wh.tables.values())).sparkSession
+        return spark.createDataFrame([], "check_name string, model string, severity string, failures bigint, status string")
     model = F.create_map(*[x for s in specs for x in (F.lit(s.check_name), F.lit(s.model))])
     severity = F.create_map(*[x for s in specs for x in (F.lit(s.check_name), F.lit(s.severity))])
     counts = failure_counts(specs, wh)
