@@ -74,6 +74,16 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rest.join(light, key).unionByName(rows.join(F.broadcast(heavy), key))
 
 
+#: Tables of a few numbers per row are broadcast up to this many rows.
+SMALL_ROWS = 1_000_000
+
+
+def small_broadcast(numbers: DataFrame) -> DataFrame:
+    """``numbers``, a stored table of a few numbers per row, to be broadcast if it
+    has no more than SMALL_ROWS rows; otherwise unchanged, for an ordinary join."""
+    return F.broadcast(numbers) if numbers.count() <= SMALL_ROWS else numbers
+
+
 def connected_components(edges: DataFrame, work: Workspace, name: str = "components") -> DataFrame:
     """Label every node of ``edges`` (``a``, ``b``: long) with the smallest node
     of its component: columns ``node``, ``component``.

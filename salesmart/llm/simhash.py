@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import Workspace, batch_of, bounded_batches, connected_components, join_groups, text_bytes
+from salesmart.llm.common import Workspace, batch_of, bounded_batches, connected_components, join_groups, small_broadcast, text_bytes
 
 HASH_SEED = 42
 #: Blocks that two close fingerprints certainly share.
@@ -105,7 +105,7 @@ def close_links(prints: DataFrame, distance: int, work: Workspace) -> DataFrame:
     part = F.pmod(F.xxhash64("fp"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     dealt = (
-        keys.join(crowded, ["k", "v"])
+        keys.join(small_broadcast(crowded), ["k", "v"])
         .select("k", "v", "fp", part.alias("p"), other.alias("q"))
         .select("k", "v", F.least("p", "q").alias("p"), F.greatest("p", "q").alias("q"), "fp")
     )
