@@ -91,13 +91,23 @@ def count_pairs(rows: DataFrame, frequent: list[bytes]) -> np.ndarray:
             pairs, n = np.unique(found[:-1] * ITEMS + found[1:], return_counts=True)
             total[pairs] += n
         pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs, pa.int32()), "n": total[pairs]})
+        yield pa.RecordBatch.from_pydict({"item": pa.array(pairs // ITEMS, pa.int32()), "next": pa.array(pairs % ITEMS, pa.int32()), "n": total[pairs]})
 
-    counts = rows.where("not held_out").select("text").mapInArrow(run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = counts.toPandas()  # at most ITEMS * ITEMS rows, whatever the corpus
-    out = np.zeros(ITEMS * ITEMS)
-    out[found["pair"].to_numpy(np.int64)] = found["n"]
-    return out.reshape(ITEMS, ITEMS)
+    def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            item, following, n = (c.to_numpy() for c in batch.columns)
+            for i in np.unique(item).tolist():
+                own = item == i
+                total[i] = total.get(i, 0) + np.bincount(following[own], n[own], ITEMS)
+        yield pa.RecordBatch.from_pydict({"item": pa.array(list(total), pa.int32()), "counts": pa.array([x.tobytes() for x in total.values()], pa.binary())})
+
+    counts = rows.where("not held_out").select("text").mapInArrow(run, "item int, next int, n long")
+    counts = counts.repartition("item").sortWithinPartitions("item").mapInArrow(together, "item int, counts binary")
+    out = np.zeros((ITEMS, ITEMS))
+    for item, found in counts.toLocalIterator():  # at most ITEMS rows of ITEMS numbers, whatever the corpus
+        out[item] = np.frombuffer(found)
+    return out
 
 
 def _xlogx(n: np.ndarray) -> np.ndarray:
@@ -163,10 +173,25 @@ class Model:
     steps: np.ndarray
 
 
+def most_frequent(words: DataFrame) -> DataFrame:
+    """The words of up to CARRIED_BYTES from some frequency on, at most CARRIED.
+
+    The frequency comes from a histogram with steps of a sixteenth of a doubling,
+    so no task has to sort the words.
+    """
+    short = words.where(F.octet_length("word") <= CARRIED_BYTES).withColumn("level", F.floor(F.log2("n_all") * 16))
+    least, found = 1 << 62, 0
+    for level, count in sorted(short.groupBy("level").count().collect(), reverse=True):
+        found += count
+        if found > CARRIED:
+            break
+        least = level
+    return short.where(F.col("level") >= least).select("word", "n", "n_all")
+
+
 def fit(rows: DataFrame, words: DataFrame) -> Model:
     """Learn classes and their probabilities from the training rows."""
-    short = words.where(F.octet_length("word") <= CARRIED_BYTES)
-    top = short.orderBy(F.desc("n_all"), "word").limit(CARRIED).toPandas()
+    top = most_frequent(words).toPandas().sort_values(["n_all", "word"], ascending=[False, True])
     names, n = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.float64)
     frequent = names[:FREQUENT]
     pairs = count_pairs(rows, frequent)
