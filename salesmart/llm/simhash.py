@@ -147,10 +147,9 @@ def near_duplicates(docs: DataFrame, width: int, distance: int) -> DataFrame:
         "fp", "first_id", "copies", F.coalesce("component", "fp").alias("component")
     )
     known = work.store(known, "labelled")
-    linked = known.join(labels.select("component").distinct(), "component", "left_semi")
-    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = known.join(names, "component", "left").select("fp", "copies", F.coalesce("component_id", "first_id").alias("component_id"))
-    named = work.store(named, "named")
+    groups = known.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
+    groups = work.store(groups, "groups")
+    named = work.store(join_groups(known, groups, "component", "members").select("fp", "copies", "component_id"), "named")
     return join_groups(rows, named, "fp", "copies").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
