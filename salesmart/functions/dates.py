@@ -18,8 +18,10 @@ def _col(c: Column | str) -> Column:
 # date and group 2 the time of day.
 SALE_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
+# The part of such a text that is kept: date and time to the microsecond.
+WALL_CLOCK_PATTERN = r"^[\d-]{10}(?:[ T][\d:]{8}(?:\.\d{1,6})?)?"
 
 
 def parse_timestamp(c: Column | str, formats: Sequence[str] = ()) -> Column:
@@ -28,11 +30,11 @@ def parse_timestamp(c: Column | str, formats: Sequence[str] = ()) -> Column:
     Text in the ISO layout above becomes that wall-clock time (a zone offset
     is dropped); a date alone is midnight.  Impossible dates and every other
     layout give NULL, unless one of the extra ``formats`` (Spark datetime
-    patterns) reads it.  One pattern match guards a native cast, so the cost
-    per row is a single regular-expression test.
+    patterns) reads it.  A pattern match guards a native cast of the part that
+    is kept.
     """
     c = _col(c)
-    parsed = F.when(c.rlike(SALE_TIME_PATTERN), c.try_cast("timestamp_ntz"))
+    parsed = F.when(c.rlike(SALE_TIME_PATTERN), F.regexp_extract(c, WALL_CLOCK_PATTERN, 0).try_cast("timestamp_ntz"))
     for fmt in formats:
         parsed = F.coalesce(parsed, F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz"))
     return parsed

@@ -10,29 +10,51 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# What counts as a number wherever raw text is typed, checked or set aside: an
+# optional sign and plain decimal digits.  NaN, exponents and type suffixes,
+# which a cast would accept, do not.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
+
+
+def is_unreadable(c: Column | str) -> Column:
+    """True for text that is not a number; false for numbers and NULL."""
+    c = _col(c)
+    return c.isNotNull() & ~F.trim(c).rlike(NUMBER_PATTERN)
+
+
+def _strict(c: Column, value: Column) -> Column:
+    return F.when(is_unreadable(c), F.raise_error(F.concat(F.lit("not a number: "), c))).otherwise(value)
+
+
 def cast_quantity(c: Column | str) -> Column:
     """Text quantity to a whole number, rounding half away from zero.
 
     Going through ``decimal(38,0)`` rounds ``2.5`` to 3 and ``-2.5`` to -3,
-    where a direct cast would fail or truncate.  Under ANSI mode text that
-    is not a number raises, which is intended: staging must not silently
-    lose a current sale line.
+    where a direct cast would fail or truncate.  Text that is not a number
+    raises whatever the session's ANSI mode: staging must not silently lose a
+    current sale line.
     """
-    return F.trim(_col(c)).cast("decimal(38,0)").cast("long")
+    return _strict(_col(c), try_cast_quantity(c))
 
 
 def cast_amount(c: Column | str) -> Column:
     """Text amount to a double; text that is not a number raises."""
-    return F.trim(_col(c)).cast("double")
+    return _strict(_col(c), try_cast_amount(c))
 
 
 def try_cast_quantity(c: Column | str) -> Column:
     """Like :func:`cast_quantity` but NULL for text that is not a number."""
-    return F.trim(_col(c)).try_cast("decimal(38,0)").try_cast("long")
+    return F.when(~is_unreadable(c), F.trim(_col(c)).try_cast("decimal(38,0)").try_cast("long"))
 
 
 def try_cast_amount(c: Column | str) -> Column:
-    return F.trim(_col(c)).try_cast("double")
+    return F.when(~is_unreadable(c), F.trim(_col(c)).try_cast("double"))
+
+
+def readable_measures(df: DataFrame) -> DataFrame:
+    """Raw rows with the measures that are not numbers set to NULL."""
+    measures = ("quantity", "unit_price", "total_amount")
+    return df.withColumns({m: F.when(~is_unreadable(m), F.col(m)) for m in measures})
 
 
 def line_amount(qty: Column | str, price: Column | str) -> Column:

@@ -173,7 +173,8 @@ def unaccepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for s in specs
     ]
-    return reduce(DataFrame.unionByName, parts)
+    none = spark.createDataFrame([], "check_name string, value string, n_records bigint")
+    return reduce(DataFrame.unionByName, parts, none)
 
 
 def duplicate_fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,12 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import SALE_TIME_PATTERN, parse_timestamp
+from salesmart.functions.measures import NUMBER_PATTERN, is_unreadable
 from salesmart.schemas import CSV_COLUMNS, LINE_KEY, RAW_COLUMNS
 
-# Text that staging can read as a number: optional sign, digits and at most
-# one decimal point, after outer spaces are removed.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-
 # Validation rules in reporting order: (reason, column).
 QUARANTINE_RULES = [
     ("missing_transaction_id", "transaction_id"),
@@ -35,7 +32,7 @@ def _rule_fails(reason: str, col: str) -> Column:
         return c.isNull()
     if reason == "bad_timestamp":
         return c.isNotNull() & parse_timestamp(c).isNull()
-    return c.isNotNull() & ~F.trim(c).rlike(NUMBER_PATTERN)
+    return is_unreadable(c)
 
 
 def quarantine_reasons(raw: DataFrame) -> DataFrame:

@@ -68,14 +68,16 @@ def incremental_filter(source: DataFrame, target: DataFrame | None, ts_col: str
     high_water = high_water_mark(target, ts_col)
     if high_water is None:
         return source
-    return source.where(F.col(ts_col) > F.lit(high_water))
+    return source.where(F.col(ts_col) > F.timestamp_micros(F.lit(high_water)))
 
 
-def high_water_mark(target: DataFrame | None, ts_col: str = "_extracted_at"):
-    """Latest non-NULL stamp in ``target``, or None when there is none."""
+def high_water_mark(target: DataFrame | None, ts_col: str = "_extracted_at") -> int | None:
+    """Latest non-NULL stamp in ``target`` in microseconds since 1970 (UTC), or
+    None when there is none.  A number is exact where a local time may be
+    ambiguous."""
     if target is None:
         return None
-    return target.agg(F.max(ts_col).alias("hw")).first()["hw"]
+    return target.agg(F.unix_micros(F.max(ts_col)).alias("hw")).first()["hw"]
 
 
 _TS = "transaction_timestamp"

@@ -3,10 +3,9 @@ whole warehouse from the synced log, then run the default quality checks and
 store the rows of every failing check.
 
 Checks run after the tables are published; a failing check does not hold
-back or roll back any table.  Raw versions whose numbers cannot be read
-(text such as ``1,5`` or ``N/A`` in quantity or amounts) would make staging
-fail the whole night; they are set aside in ``<target>/quarantine`` with
-their reasons, and the warehouse is built from the other rows.
+back or roll back any table.  A current line whose quantity or amounts cannot
+be read (text such as ``1,5`` or ``N/A``) does not fail the night: it stays in
+every table with that value NULL, and is listed in ``<target>/quarantine``.
 """
 
 from __future__ import annotations
@@ -16,8 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.measures import readable_measures
+from salesmart.operators.dedupe import latest_per_key
 from salesmart.plans import checks
-from salesmart.plans.incremental import set_aside_unstageable
+from salesmart.plans.incremental import unreadable_lines
 from salesmart.plans.warehouse import build_warehouse
 from salesmart.sources.calendar import Calendar
 from salesmart.streaming.file_sync import FileSync, raw_log
@@ -34,9 +35,11 @@ def daily_run(
     """Sync, rebuild, check.  Returns the quality report of the default checks."""
     sync.run(spark)
     log = raw_log(spark, raw, sync.log_dir)
-    good, bad = set_aside_unstageable(log)
-    bad.write.mode("overwrite").parquet(os.path.join(target_dir, "quarantine"))
-    wh = build_warehouse(good, target_dir, calendar)
+    lines_path = os.path.join(target_dir, "current_lines")
+    latest_per_key(log).write.mode("overwrite").parquet(lines_path)
+    current = spark.read.schema(log.schema).parquet(lines_path)
+    unreadable_lines(current).write.mode("overwrite").parquet(os.path.join(target_dir, "quarantine"))
+    wh = build_warehouse(readable_measures(current), target_dir, calendar)
     specs = checks.select_checks(checks.load_catalog(catalog))
     # The report is written and read back rather than cached: a cached plan
     # would be matched again by the next night's identical plan while its

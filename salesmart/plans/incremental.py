@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.measures import readable_measures
 from salesmart.operators import reports
 from salesmart.operators.dedupe import join_on_line_key, latest_per_key
 from salesmart.operators.lineage import quarantine_reasons
@@ -20,20 +21,24 @@ from salesmart.schemas import FACT_COLUMNS, RAW_COLUMNS
 from salesmart.sources.calendar import Calendar
 from salesmart.streaming import versioned
 
-# Rules whose failure would make staging fail the whole job.
-UNSTAGEABLE_REASONS = ["bad_quantity", "bad_unit_price", "bad_total_amount"]
+UNREADABLE_REASONS = ["bad_quantity", "bad_unit_price", "bad_total_amount"]
 
 
-def set_aside_unstageable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows staging can type, rows whose numbers cannot be read).
+def unreadable_lines(current: DataFrame) -> DataFrame:
+    """Of the current versions of lines, those with a measure that is not a
+    number, in the quarantine layout with all their reasons.
 
-    The second frame has the quarantine layout with its reasons.
+    Incremental jobs do not fail for such a line: it stays in every table with
+    that value NULL (``readable_measures``), no older version takes its place,
+    and it is listed here until a corrected version arrives.
     """
-    bad_rule = F.exists(F.col("reasons"), lambda r: r.isin(*UNSTAGEABLE_REASONS))
-    marked = quarantine_reasons(raw).withColumn("_bad", bad_rule)
-    good = marked.where(~F.col("_bad")).select(*RAW_COLUMNS)
-    bad = marked.where(F.col("_bad")).select("transaction_id", "product_id", "_extracted_at", "_source_file", "reasons")
-    return good, bad
+    unreadable = F.exists(F.col("reasons"), lambda r: r.isin(*UNREADABLE_REASONS))
+    listed = quarantine_reasons(current).where(unreadable)
+    return listed.select("transaction_id", "product_id", "_extracted_at", "_source_file", "reasons")
+
+
+def _lenient_fact(current: DataFrame) -> DataFrame:
+    return fact_sales(enrich_sales(stage_rows(readable_measures(current))))
 
 
 def merge_fact(target: DataFrame, old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
@@ -49,19 +54,22 @@ def merge_fact(target: DataFrame, old_raw: DataFrame, new_raw: DataFrame) -> Dat
     incoming = latest_per_key(new_raw.select(*RAW_COLUMNS))
     previous = join_on_line_key(old_raw.select(*RAW_COLUMNS), incoming, "left_semi")
     winners = latest_per_key(previous.unionByName(incoming))
-    changed = fact_sales(enrich_sales(stage_rows(winners)))
+    changed = _lenient_fact(winners)
     kept = join_on_line_key(target.select(*FACT_COLUMNS), incoming, "left_anti")
     return kept.unionByName(changed.select(*FACT_COLUMNS))
 
 
 def merge_into_versioned_fact(fact_dir: str, old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
     """Merge into the committed fact in ``fact_dir`` and commit the result as
-    the next version; returns the new fact as stored."""
+    the next version; returns the new fact as stored.  New lines with unreadable
+    measures are listed in ``<fact_dir>-quarantine/v=<version>``."""
     spark = new_raw.sparkSession
     v = versioned.committed_version(spark, fact_dir)
     if v is None:
         raise ValueError(f"no committed fact in {fact_dir}")
     merged = merge_fact(versioned.read_version(spark, fact_dir, v), old_raw, new_raw)
+    incoming = latest_per_key(new_raw.select(*RAW_COLUMNS))
+    unreadable_lines(incoming).write.mode("overwrite").parquet(f"{fact_dir}-quarantine/v={v + 1}")
     versioned.write_version(merged, fact_dir, v + 1)
     return versioned.read_version(spark, fact_dir, v + 1).select(*FACT_COLUMNS)
 
@@ -69,10 +77,12 @@ def merge_into_versioned_fact(fact_dir: str, old_raw: DataFrame, new_raw: DataFr
 def publish_fact_partitioned(fct: DataFrame, path: str) -> DataFrame:
     """Write the fact partitioned by date_key, replacing every partition of an
     earlier run (rows with a NULL date_key go to the default partition), and
-    return it read back in fact column order.  Filters on date_key then
-    read only the matching partition folders."""
-    fct.select(*FACT_COLUMNS).write.mode("overwrite").partitionBy("date_key").parquet(path)
-    return fct.sparkSession.read.parquet(path).select(*FACT_COLUMNS)
+    return it read back with the fact's own schema.  Filters on date_key then
+    read only the matching partition folders.  Rows are gathered by day first,
+    so a day is one file, or a few if it is large."""
+    fct = fct.select(*FACT_COLUMNS)
+    fct.hint("rebalance", "date_key").write.mode("overwrite").partitionBy("date_key").parquet(path)
+    return fct.sparkSession.read.schema(fct.schema).parquet(path).select(*FACT_COLUMNS)
 
 
 def affected_dates(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
@@ -80,8 +90,8 @@ def affected_dates(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
     dates of the new versions and of the versions they replace."""
     incoming = latest_per_key(new_raw.select(*RAW_COLUMNS))
     previous = join_on_line_key(old_raw.select(*RAW_COLUMNS), incoming, "left_semi")
-    dated = fact_sales(enrich_sales(stage_rows(latest_per_key(previous))))
-    fresh = fact_sales(enrich_sales(stage_rows(incoming)))
+    dated = _lenient_fact(latest_per_key(previous))
+    fresh = _lenient_fact(incoming)
     return (
         dated.select("transaction_date")
         .unionByName(fresh.select("transaction_date"))

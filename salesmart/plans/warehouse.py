@@ -74,11 +74,12 @@ def publish_table(
     """
     spark = df.sparkSession
     path = table_location(target_dir, layer, name)
-    writer = df.write.mode("overwrite")
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
     if partition_by:
         stored = stored.select(*df.columns)
     stored.createOrReplaceTempView(name)

@@ -31,7 +31,7 @@ from salesmart.functions.measures import MONEY_DECIMAL, try_cast_amount, try_cas
 from salesmart.operators.dedupe import join_on_line_key, latest_per_key
 from salesmart.schemas import RAW_COLUMNS, RAW_SCHEMA
 from salesmart.streaming import versioned
-from salesmart.streaming.file_sync import LOG_SCHEMA
+from salesmart.streaming.file_sync import ANY_AGE, LOG_SCHEMA
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -105,42 +105,39 @@ class CurrentLines:
     table_dir: str
     totals_dir: str | None = None
 
-    def upsert(self, batch: DataFrame, epoch_id: int) -> None:
+    def upsert(self, batch: DataFrame, epoch_id: int, stream: str = "") -> None:
+        """Merge a micro-batch of ``stream``.  A batch that was committed before is
+        skipped; batch numbers of different streams have nothing to do with each
+        other, so a new checkpoint on an existing table loses nothing."""
         spark = batch.sparkSession
-        done = versioned.committed_version(spark, self.table_dir)
+        done = versioned.committed_epoch(spark, self.table_dir, stream)
         if done is not None and done >= epoch_id:
             return
-        prev_v = versioned.committed_version(spark, self.table_dir, below=epoch_id)
-        prev = (
-            versioned.read_version(spark, self.table_dir, prev_v).select(*RAW_COLUMNS)
-            if prev_v is not None
-            else spark.createDataFrame([], RAW_SCHEMA)
-        )
+        version = versioned.committed_version(spark, self.table_dir)
+        prev = versioned.read_current(spark, self.table_dir, RAW_SCHEMA).select(*RAW_COLUMNS)
         # the batch is read three times below; keep it instead of re-reading
         incoming = latest_per_key(batch.select(*RAW_COLUMNS)).persist()
         try:
-            self._merge(spark, prev, incoming, epoch_id)
+            self._merge(spark, prev, incoming, 0 if version is None else version + 1, stream, epoch_id)
         finally:
             incoming.unpersist()
 
-    def _merge(self, spark: SparkSession, prev: DataFrame, incoming: DataFrame, epoch_id: int) -> None:
+    def _merge(self, spark: SparkSession, prev: DataFrame, incoming: DataFrame, version: int, stream: str, epoch: int) -> None:
         old_versions = join_on_line_key(prev, incoming, "left_semi")
         unchanged = join_on_line_key(prev, incoming, "left_anti")
         current = latest_per_key(old_versions.unionByName(incoming))
-        done_t = versioned.committed_version(spark, self.totals_dir) if self.totals_dir is not None else None
-        if self.totals_dir is not None and (done_t is None or done_t < epoch_id):
-            prev_t = versioned.committed_version(spark, self.totals_dir, below=epoch_id)
-            prev_totals = (
-                versioned.read_version(spark, self.totals_dir, prev_t)
-                if prev_t is not None
-                else spark.createDataFrame([], TOTALS_SCHEMA)
-            )
+        done = versioned.committed_epoch(spark, self.totals_dir, stream) if self.totals_dir is not None else None
+        if self.totals_dir is not None and (done is None or done < epoch):
+            prev_totals = versioned.read_current(spark, self.totals_dir, TOTALS_SCHEMA)
             totals = merge_totals(prev_totals, _contributions(current, 1), _contributions(old_versions, -1))
-            versioned.write_version(totals, self.totals_dir, epoch_id)
-        versioned.write_version(unchanged.unionByName(current), self.table_dir, epoch_id)
+            versioned.write_version(totals, self.totals_dir, version, stream, epoch)
+        versioned.write_version(unchanged.unionByName(current), self.table_dir, version, stream, epoch)
 
     def start(self, log_stream: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-        writer = log_stream.writeStream.foreachBatch(self.upsert).option("checkpointLocation", checkpoint_dir)
+        def upsert(batch: DataFrame, epoch_id: int) -> None:
+            self.upsert(batch, epoch_id, checkpoint_dir)
+
+        writer = log_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         return writer.start()
 
@@ -157,7 +154,7 @@ def raw_stream(
 ) -> DataFrame:
     """Parquet files of raw rows in ``folder`` (optionally only names matching
     ``name_glob``) read as a stream."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFileAge", ANY_AGE)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
@@ -167,7 +164,7 @@ def raw_stream(
 
 def synced_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The rows of a file-sync log read as a stream."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(log_dir).where(F.col("record_kind") == "row").select(*RAW_COLUMNS)

@@ -17,24 +17,44 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
-_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType(), True),
+        T.StructField("stream", T.StringType(), True),
+        T.StructField("epoch", T.LongType(), True),
+    ]
+)
 
 
 def _version_path(table_dir: str, version: int) -> str:
     return os.path.join(table_dir, f"v={int(version)}")
 
 
-def committed_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
-    """Highest committed version (below ``below`` when given), or None."""
+def _commits(spark: SparkSession, table_dir: str) -> DataFrame:
     try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(os.path.join(table_dir, _COMMITS))
+        return spark.read.schema(_COMMIT_SCHEMA).parquet(os.path.join(table_dir, _COMMITS))
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return spark.createDataFrame([], _COMMIT_SCHEMA)
         raise
-    if below is not None:
-        commits = commits.where(F.col("version") < F.lit(int(below)))
-    return commits.agg(F.max("version").alias("v")).first()["v"]
+
+
+def committed_version(spark: SparkSession, table_dir: str) -> int | None:
+    """Highest committed version, or None."""
+    return _commits(spark, table_dir).agg(F.max("version").alias("v")).first()["v"]
+
+
+def committed_epoch(spark: SparkSession, table_dir: str, stream: str) -> int | None:
+    """Latest micro-batch of ``stream`` whose version was committed, or None."""
+    return _commits(spark, table_dir).where(F.col("stream") == stream).agg(F.max("epoch").alias("e")).first()["e"]
+
+
+def read_all(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The rows of all committed versions together, for tables that only grow."""
+    versions = [r["version"] for r in _commits(spark, table_dir).select("version").distinct().collect()]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[_version_path(table_dir, v) for v in versions])
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
@@ -50,13 +70,11 @@ def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | Non
     return read_version(spark, table_dir, v)
 
 
-def write_version(df: DataFrame, table_dir: str, version: int, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as version ``version`` and commit it."""
+def write_version(df: DataFrame, table_dir: str, version: int, stream: str | None = None, epoch: int | None = None) -> None:
+    """Write ``df`` as version ``version`` and commit it, with the micro-batch it
+    comes from if it is one."""
     spark = df.sparkSession
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(_version_path(table_dir, version))
-    spark.createDataFrame([(int(version),)], _COMMIT_SCHEMA).write.mode("append").parquet(
+    df.write.mode("overwrite").parquet(_version_path(table_dir, version))
+    spark.createDataFrame([(int(version), stream, epoch)], _COMMIT_SCHEMA).write.mode("append").parquet(
         os.path.join(table_dir, _COMMITS)
     )

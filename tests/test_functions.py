@@ -107,3 +107,22 @@ def test_money_sum_is_order_independent(spark):
     a = df.agg(S.money_sum("v")).first()[0]
     b = df.orderBy(F.rand(3)).repartition(7).agg(S.money_sum("v")).first()[0]
     assert a == b
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("text", ["NaN", "Infinity", "12.5d", "0x1p3", "abc", "1,5", "5\n"])
+def test_text_that_is_not_a_number_fails_staging(spark, ansi, text):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        for cast in (S.cast_quantity, S.cast_amount):
+            with pytest.raises(Exception, match="not a number"):
+                values(one_col(spark, [text]), cast("v"))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_sale_time_edges(spark):
+    texts = ["2024-01-02 03:04:05+1900", "2024-01-02 03:04:05.1234567890123Z", "2024-01-02\n"]
+    found = values(one_col(spark, texts), S.parse_timestamp("v").cast("string"))
+    assert found == ["2024-01-02 03:04:05", "2024-01-02 03:04:05.123456", None]
