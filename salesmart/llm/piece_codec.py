@@ -15,6 +15,7 @@ token as that of merging pairs.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ REMEMBERED, REMEMBERED_LENGTH = 300_000, 48
 TOGETHER = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 22
+_FILTER_BITS, _TESTED_BITS = 22, 18
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -48,6 +49,8 @@ class Lattice:
         self.keys, self.texts = hashes[order], [texts[i] for i in order]
         if (self.keys[1:] == self.keys[:-1]).any():
             raise ValueError("two pieces of the vocabulary have the same hash")
+        # Pairs of pieces tested before, each in the place its hash gives.
+        self.tested = np.full(1 << _TESTED_BITS, -1)
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
         number = {t: i for i, t in enumerate(self.texts)}
@@ -65,7 +68,9 @@ class Lattice:
         self.formed = (self.length == 1) | (self.left >= 0)
         later = np.maximum(self.rank[self.left], self.rank[self.right])
         self.ordered = (self.length == 1) | (later <= self.rank)
-        self.ids = [self._token_ids(t) for t in self.texts]
+        ids = [self._token_ids(t) for t in self.texts]
+        # The one token id of a piece, -1 if it has several.
+        self.id = np.array([i[0] if len(i) == 1 else -1 for i in ids], np.int32)
 
     def _hash(self, text: str) -> np.uint64:
         value = 0
@@ -90,7 +95,18 @@ class Lattice:
         return out
 
     def stable(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether merging leaves piece ``a`` before piece ``b`` as they are.
+        """Whether merging leaves piece ``a`` before piece ``b`` as they are; the
+        answers for the latest pairs are remembered."""
+        pair = a * len(self.keys) + b
+        place = (pair.astype(np.uint64) * _BASE >> np.uint64(64 - _TESTED_BITS)).astype(np.int64)
+        seen = self.tested[place]
+        good, new = (seen & 1) > 0, np.flatnonzero(seen >> 1 != pair)
+        good[new] = self._stable(a[new], b[new])
+        self.tested[place[new]] = pair[new] * 2 + good[new]
+        return good
+
+    def _stable(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Test the pairs one merge at a time.
 
         The merges that formed both are undone, latest first.  The pair is not
         stable if at any time the symbols that touch could have merged with each
@@ -111,8 +127,8 @@ class Lattice:
             a, b = np.where(a_last, self.right[a], a), np.where(a_last, b, self.left[b])
         return good
 
-    def search(self, chunks: list[str]) -> list[list[int]]:
-        """Token ids of chunks of one length."""
+    def search(self, chunks: list[str]) -> list[bytes]:
+        """Token ids (int32) of chunks of one length, two characters or more."""
         count, size = len(chunks), len(chunks[0])
         codes = np.frombuffer("".join(chunks).encode("utf-32-le"), "<u4").reshape(count, size).astype(np.uint64) + np.uint64(1)
         prefix = np.zeros((size + 1, count), np.uint64)
@@ -120,52 +136,56 @@ class Lattice:
             prefix[i + 1] = prefix[i] * _BASE + codes[:, i]
         last = np.full((size + 1, count), -1)
         back = np.ones((size + 1, count), np.int64)
-        doubtful = np.zeros(count, bool)
+        doubtful, every = np.zeros(count, bool), np.arange(count)
         for end in range(1, size + 1):
             spans = np.arange(1, min(end, self.longest) + 1)
             found = self.find(prefix[end] - prefix[end - spans] * self.powers[spans][:, None])
-            found[found >= 0] = np.where(self.formed[found[found >= 0]], found[found >= 0], -1)
             row, who = np.nonzero(found >= 0)
+            able = self.formed[found[row, who]]
+            row, who = row[able], who[able]
             piece, start = found[row, who], end - spans[row]
             doubtful[who[~self.ordered[piece]]] = True
             previous = last[start, who]
-            fits = previous < 0  # the chunk's start, or an unknown character
-            test = np.flatnonzero(~fits)
+            fits = start == 0
+            test = np.flatnonzero(previous >= 0)
             fits[test] = self.stable(previous[test], piece[test])
             score = np.zeros(found.shape, np.int64)
             score[row[fits], who[fits]] = spans[row[fits]]
             best = score.argmax(axis=0)
-            known = score[best, np.arange(count)] > 0
-            back[end] = np.where(known, spans[best], 1)
-            last[end] = np.where(known, found[best, np.arange(count)], -1)
-            doubtful |= ~known & (found[0] >= 0)
-        return [
-            self._merged(chunk) if doubtful[i] else self._trace(chunk, back[:, i].tolist(), last[:, i].tolist())
-            for i, chunk in enumerate(chunks)
-        ]
-
-    def _trace(self, chunk: str, back: list[int], last: list[int]) -> list[int]:
-        parts, at = [], len(chunk)
-        while at:
-            parts.append(self.ids[last[at]] if last[at] >= 0 else self._token_ids(chunk[at - 1]))
-            at -= back[at]
-        return [i for part in reversed(parts) for i in part]
-
-    def _merged(self, chunk: str) -> list[int]:
-        """Token ids by merging pairs, for chunks with a piece whose parts rank
-        behind it, where the order of undoing is not certain."""
+            doubtful |= score[best, every] == 0
+            back[end], last[end] = spans[best], found[best, every]
+        # Follow the backpointers of all chunks at once, from the last token on.
+        out, first, at = np.zeros((count, size), np.int32), np.full(count, size), np.full(count, size)
+        who = np.flatnonzero(~doubtful)
+        while len(who):
+            first[who] -= 1
+            out[who, first[who]] = token = self.id[last[at[who], who]]
+            doubtful[who[token < 0]] = True
+            at[who] -= back[at[who], who]
+            who = who[at[who] > 0]
+        ids, width = out.tobytes(), 4 * size
+        starts = (np.arange(count) * width + 4 * first).tolist()
+        found = [ids[a:b] for a, b in zip(starts, range(width, width * count + 1, width), strict=True)]
+        for i in np.flatnonzero(doubtful).tolist():
+            found[i] = self._merged(chunks[i])
+        return found
+
+    def _merged(self, chunk: str) -> bytes:
+        """Token ids by merging pairs, for single characters, chunks with characters
+        of several tokens, and chunks with a piece whose parts rank behind it,
+        where the order of undoing is not certain."""
         end, at, out = pieces.merge(chunk, self.vocabulary.ranks)[1], 0, []
         while at < len(chunk):
             out += self._token_ids(chunk[at : end[at]])
             at = end[at]
-        return out
+        return np.array(out, np.int32).tobytes()
 
-    def encode(self, chunks: Iterable[str]) -> dict[str, list[int]]:
-        """Token ids of distinct chunks; those of equal length advance together."""
+    def encode(self, chunks: Iterable[str]) -> dict[str, bytes]:
+        """Token ids (int32) of distinct chunks; those of equal length advance together."""
         by_length: dict[int, list[str]] = {}
         for chunk in chunks:
             by_length.setdefault(len(chunk), []).append(chunk)
-        out = {}
+        out = {c: self._merged(c) for c in by_length.pop(1, [])}
         for size, same in by_length.items():
             step = max(1, TOGETHER // (size * self.longest))
             for i in range(0, len(same), step):
@@ -173,6 +193,12 @@ class Lattice:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> tuple[Lattice, dict[str, bytes]]:
+    """Piece tables and the tokens of chunks seen, kept for a worker's next tasks."""
+    return Lattice(pieces.load(model)[1]), {}
+
+
 def encode_documents(docs: DataFrame, model_path: str, keep: bool = False) -> DataFrame:
     """Every row with ``token_ids`` (array<int>), ``n_tokens`` and ``lossless``:
     whether decoding the tokens gives the text again.
@@ -193,18 +219,25 @@ def encode_documents(docs: DataFrame, model_path: str, keep: bool = False) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor, vocabulary = pieces.load(model)
-        lattice, known = Lattice(vocabulary), {}
+        lattice, known = _encoder(model)
         for batch in batches:
             texts = [t.decode() for t in text_bytes(batch.column("text"))]
             cut = [pieces.chunks(processor.normalize(t), vocabulary) for t in texts]
             if len(known) > REMEMBERED:
-                known = {}
-            new = lattice.encode({c for cs in cut for c in cs if c not in known})
-            known |= {c: t for c, t in new.items() if len(c) <= REMEMBERED_LENGTH}
-            tokens = [[i for c in cs for i in (known.get(c) or new[c])] for cs in cut]
-            same = [processor.decode(t) == text for t, text in zip(tokens, texts, strict=True)]
-            columns = [batch.column(n) for n in names]
-            columns += [pa.array(tokens, pa.list_(pa.int32())), pa.array(map(len, tokens), pa.int32()), pa.array(same, pa.bool_())]
+                known.clear()
+            words = list(set().union(*cut))
+            parts = pieces.finer(words, vocabulary)
+            new = lattice.encode({p for ps in parts for p in ps if p not in known})
+            known |= new
+            of_word = {w: b"".join([known[p] for p in ps]) for w, ps in zip(words, parts, strict=True)}
+            tokens = [np.frombuffer(b"".join([of_word[w] for w in ws]), np.int32) for ws in cut]
+            for part in new:
+                if len(part) > REMEMBERED_LENGTH:
+                    del known[part]
+            same = [processor.decode(t.tolist()) == text for t, text in zip(tokens, texts, strict=True)]
+            n_tokens = np.fromiter(map(len, tokens), np.int32, len(tokens))
+            ids = pa.ListArray.from_arrays(pa.array(np.append(0, n_tokens.cumsum()), pa.int32()), pa.array(np.concatenate(tokens)))
+            columns = [*(batch.column(n) for n in names), ids, pa.array(n_tokens), pa.array(same, pa.bool_())]
             yield pa.RecordBatch.from_arrays(columns, names=[*names, *added])
 
     return kept.mapInArrow(run, schema)

@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
+import numpy as np
 import sentencepiece
 
 SPACE = "▁"
@@ -23,6 +26,10 @@ class Vocabulary:
     #: No piece has a space mark after another character, so texts can be cut
     #: before every space mark that follows one.
     cuts_at_spaces: bool
+    #: Small numbers of the characters that stand beside others in pieces (else
+    #: 0), and whether two of them, by number, are neighbours in any piece.
+    number: np.ndarray
+    neighbours: np.ndarray
 
 
 def model_bytes(path: str) -> bytes:
@@ -32,11 +39,25 @@ def model_bytes(path: str) -> bytes:
         return file.read()
 
 
+def _neighbours(names: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    pairs = {p[i : i + 2] for p in names for i in range(len(p) - 1)}
+    characters = sorted(set("".join(pairs)))
+    number = np.zeros(0x110000, np.uint16)
+    number[[ord(c) for c in characters]] = np.arange(1, len(characters) + 1)
+    table = np.zeros((len(characters) + 1, len(characters) + 1), bool)
+    for a, b in pairs:
+        table[number[ord(a)], number[ord(b)]] = True
+    return number, table
+
+
+@lru_cache(maxsize=1)
 def load(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, Vocabulary]:
+    """Library object and vocabulary of a model, kept for a worker's next tasks."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     ids = range(processor.piece_size())
     formed = [i for i in ids if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i) or processor.is_unused(i))]
     names = {processor.id_to_piece(i): i for i in formed}
+    number, neighbours = _neighbours(names)
     order = {s: r for r, s in enumerate(sorted({processor.get_score(i) for i in formed}, reverse=True))}
     return processor, Vocabulary(
         ranks={p: order[processor.get_score(i)] for p, i in names.items()},
@@ -44,6 +65,8 @@ def load(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, Vocabulary
         byte_ids={int(processor.id_to_piece(i)[3:5], 16): i for i in ids if processor.is_byte(i)},
         unknown_id=processor.unk_id(),
         cuts_at_spaces=not any(SPACE in p.lstrip(SPACE) for p in names),
+        number=number,
+        neighbours=neighbours,
     )
 
 
@@ -57,6 +80,19 @@ def chunks(normalized: str, vocabulary: Vocabulary) -> list[str]:
     return [normalized] if normalized else []
 
 
+def finer(parts: list[str], vocabulary: Vocabulary) -> list[list[str]]:
+    """Cut each part further, between any two characters that are neighbours in no
+    piece, as most words and the punctuation after them."""
+    joined, ends = "".join(parts), np.cumsum([0, *map(len, parts)])
+    numbers = vocabulary.number[np.frombuffer(joined.encode("utf-32-le"), "<u4")]
+    cut = np.ones(len(joined) + 1, bool)
+    cut[1:-1] = ~vocabulary.neighbours[numbers[:-1], numbers[1:]]
+    cut[ends] = True
+    cuts = np.flatnonzero(cut)
+    found = [joined[a:b] for a, b in pairwise(cuts.tolist())]
+    return [found[a:b] for a, b in pairwise(np.searchsorted(cuts, ends).tolist())]
+
+
 #: Positions in a chunk take this many bits of a heap entry.
 _BITS = 40
 
