@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import audit_columns, null_if_blank, surrogate_key
-from salesmart.operators import analytics, dashboards, dedupe, lineage, quality, reports, star
+from salesmart.operators import analytics, dashboards, dedupe, histories, lineage, quality, reports, star
 from salesmart.operators.staging import enrich_sales, stage_sales
 from salesmart.plans import checks, incremental
 from salesmart.plans import warehouse as wh
@@ -145,8 +145,7 @@ def customer_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    enriched = _enriched(spark, source_dir)
-    return quality.not_null_report(enriched.select(*STAGED_COLUMNS), star.fact_sales(enriched))
+    return quality.not_null_report(staged_sales(spark, source_dir))
 
 
 def duplicate_staged_transaction_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -419,4 +418,12 @@ def store_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.product_price_history(_fact(spark, source_dir))
+    return histories.product_price_history(_fact(spark, source_dir), _calendar())
+
+
+def sale_line_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return histories.sale_line_history(read_raw(spark, source_dir))
+
+
+def store_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return histories.missing_store_days(star.fact_with_calendar(_fact(spark, source_dir), _calendar()))

@@ -577,27 +577,8 @@ def store_return_rate(fact_with_calendar: DataFrame) -> DataFrame:
     )
 
 
-def product_price_history(fct: DataFrame) -> DataFrame:
-    """Per product and unit price: the first and last sale date at that price
-    and the number of dated lines, to follow price changes."""
-    return (
-        fct.where(F.col("product_id").isNotNull() & F.col("transaction_date").isNotNull())
-        .groupBy("product_id", "unit_price")
-        .agg(
-            F.min("transaction_date").alias("first_date"),
-            F.max("transaction_date").alias("last_date"),
-            F.count(F.lit(1)).alias("lines"),
-        )
-    )
-
-
 STORE_RETURN_RATE_SQL = f"""WITH {STAR_CTES}
 SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month, store_id,
   count(*) AS lines, count(*) FILTER (WHERE quantity < 0 OR total_amount < 0) AS returned_lines,
   CAST(count(*) FILTER (WHERE quantity < 0 OR total_amount < 0) AS DOUBLE) / count(*) AS return_rate
 FROM fct WHERE {_DATED} GROUP BY 1, 2, 3"""
-
-PRODUCT_PRICE_HISTORY_SQL = f"""WITH {STAR_CTES}
-SELECT product_id, unit_price, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
-  count(*) AS lines
-FROM fct WHERE product_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2"""

@@ -41,6 +41,14 @@ def _lenient_fact(current: DataFrame) -> DataFrame:
     return fact_sales(enrich_sales(stage_rows(readable_measures(current))))
 
 
+def merged_versions(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
+    """The newest version, over old and new raw rows, of every line that
+    ``new_raw`` holds."""
+    incoming = latest_per_key(new_raw.select(*RAW_COLUMNS))
+    previous = join_on_line_key(old_raw.select(*RAW_COLUMNS), incoming, "left_semi")
+    return latest_per_key(previous.unionByName(incoming))
+
+
 def merge_fact(target: DataFrame, old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
     """The fact after upserting the lines of ``new_raw``.
 
@@ -51,11 +59,8 @@ def merge_fact(target: DataFrame, old_raw: DataFrame, new_raw: DataFrame) -> Dat
     work grows with the new rows, not with the history.  Merging the same
     rows again gives the same fact.
     """
-    incoming = latest_per_key(new_raw.select(*RAW_COLUMNS))
-    previous = join_on_line_key(old_raw.select(*RAW_COLUMNS), incoming, "left_semi")
-    winners = latest_per_key(previous.unionByName(incoming))
-    changed = _lenient_fact(winners)
-    kept = join_on_line_key(target.select(*FACT_COLUMNS), incoming, "left_anti")
+    changed = _lenient_fact(merged_versions(old_raw, new_raw))
+    kept = join_on_line_key(target.select(*FACT_COLUMNS), new_raw, "left_anti")
     return kept.unionByName(changed.select(*FACT_COLUMNS))
 
 

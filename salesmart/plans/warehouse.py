@@ -23,8 +23,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.measures import readable_measures
 from salesmart.operators import reports, star
-from salesmart.operators.staging import enrich_sales, stage_sales
+from salesmart.operators.dedupe import join_on_line_key
+from salesmart.operators.staging import enrich_sales, stage_rows, stage_sales
+from salesmart.plans import incremental
 from salesmart.schemas import STAGED_COLUMNS
 from salesmart.sources.calendar import Calendar
 
@@ -108,6 +111,24 @@ def _publish_all(
         return {name: f.result() for name, f in futures.items()}
 
 
+def _dimensions(lines: DataFrame, calendar: Calendar) -> dict[str, tuple[DataFrame, None]]:
+    return {
+        "dim_stores": (star.dim_stores(lines), None),
+        "dim_customers": (star.dim_customers(lines), None),
+        "dim_products": (star.dim_products(lines), None),
+        "dim_date": (calendar.frame(lines.sparkSession), None),
+    }
+
+
+def _reports(fct: DataFrame, products: DataFrame, calendar: Calendar) -> dict[str, tuple[DataFrame, None]]:
+    return {
+        "rpt_sales_summary": (reports.sales_summary(fct, calendar), None),
+        "rpt_monthly_store_sales": (reports.monthly_store_sales(fct, calendar), None),
+        "rpt_product_performance": (reports.product_performance(fct, products, calendar), None),
+        "rpt_customer_sales": (reports.customer_sales(fct), None),
+    }
+
+
 @dataclass
 class Warehouse:
     """The published tables of one build, keyed by (layer, name)."""
@@ -166,13 +187,7 @@ def build_warehouse(
         marts = _publish_all(
             target_dir,
             MARTS,
-            {
-                "dim_stores": (star.dim_stores(enriched), None),
-                "dim_customers": (star.dim_customers(enriched), None),
-                "dim_products": (star.dim_products(enriched), None),
-                "dim_date": (calendar.frame(spark), None),
-                "fct_store_sales": (star.fact_sales(enriched), fact_partition_by),
-            },
+            {**_dimensions(enriched, calendar), "fct_store_sales": (star.fact_sales(enriched), fact_partition_by)},
         )
         wh.tables.update({(MARTS, n): df for n, df in marts.items()})
         products, fct = marts["dim_products"], marts["fct_store_sales"]
@@ -181,16 +196,7 @@ def build_warehouse(
         fct = star.fact_sales(enriched)
 
     if REPORTING in wanted:
-        rpts = _publish_all(
-            target_dir,
-            REPORTING,
-            {
-                "rpt_sales_summary": (reports.sales_summary(fct, calendar), None),
-                "rpt_monthly_store_sales": (reports.monthly_store_sales(fct, calendar), None),
-                "rpt_product_performance": (reports.product_performance(fct, products, calendar), None),
-                "rpt_customer_sales": (reports.customer_sales(fct), None),
-            },
-        )
+        rpts = _publish_all(target_dir, REPORTING, _reports(fct, products, calendar))
         wh.tables.update({(REPORTING, n): df for n, df in rpts.items()})
     return wh
 
@@ -209,6 +215,83 @@ def open_warehouse(spark: SparkSession, target_dir: str, calendar: Calendar = Ca
     return wh
 
 
+DIMENSIONS, FACTS = f"{MARTS}.dimensions", f"{MARTS}.facts"
+
+
+def rebuild_layer(raw: DataFrame, target_dir: str, layer: str = REPORTING, calendar: Calendar = Calendar()) -> Warehouse:
+    """Publish the tables of one layer again from the stored tables beneath it, and
+    leave all others as they are; returns the rebuilt tables.
+
+    Layers are staging, intermediate, marts, marts.dimensions, marts.facts and
+    reporting.  Only staging reads the raw log: what came in since the
+    fact was built does not show in rebuilt reports.
+    """
+    if layer not in (STAGING, INTERMEDIATE, MARTS, DIMENSIONS, FACTS, REPORTING):
+        raise ValueError(f"no layer named {layer}")
+    rebuilt = Warehouse(target_dir, calendar)
+    if layer == STAGING:
+        rebuilt.tables[(STAGING, "stg_store_files")] = publish_view(stage_sales(raw), STAGING, "stg_store_files")
+        return rebuilt
+    stored = open_warehouse(raw.sparkSession, target_dir, calendar)
+    if layer == INTERMEDIATE:
+        lines = enrich_sales(stored["stg_store_files"])
+        rebuilt.tables[(INTERMEDIATE, "int_store_unioned")] = publish_view(lines, INTERMEDIATE, "int_store_unioned")
+        return rebuilt
+    tables: dict[str, tuple[DataFrame, list[str] | None]] = {}
+    if layer in (MARTS, DIMENSIONS):
+        tables |= _dimensions(stored["int_store_unioned"], calendar)
+    if layer in (MARTS, FACTS):
+        tables["fct_store_sales"] = (star.fact_sales(stored["int_store_unioned"]), None)
+    if layer == REPORTING:
+        tables |= _reports(stored["fct_store_sales"], stored["dim_products"], calendar)
+    schema = layer.split(".")[0]
+    rebuilt.tables = {(schema, name): df for name, df in _publish_all(target_dir, schema, tables).items()}
+    return rebuilt
+
+
+def refresh_warehouse(
+    stored_dir: str, target_dir: str, old_raw: DataFrame, new_raw: DataFrame, calendar: Calendar = Calendar()
+) -> Warehouse:
+    """Merge the lines of ``new_raw`` into the warehouse in ``stored_dir`` and write
+    the result to ``target_dir``, another folder, so that readers of the old
+    tables are not disturbed and a run cut short is simply run again.
+
+    For touched lines the newest version over old and new rows counts; a measure
+    that cannot be read is NULL.  Days, months and customers without a touched
+    line keep their report rows.  Product performance is built anew, as a new
+    name of a product changes every month in which it sold.  Merging the same
+    rows again changes nothing.
+    """
+    spark = new_raw.sparkSession
+    stored = open_warehouse(spark, stored_dir, calendar)
+    before = stored["int_store_unioned"]
+    fresh_path = os.path.join(target_dir, "merged_lines")
+    enrich_sales(stage_rows(readable_measures(incremental.merged_versions(old_raw, new_raw)))).write.mode("overwrite").parquet(fresh_path)
+    fresh = spark.read.parquet(fresh_path)
+    lines = join_on_line_key(before, fresh, "left_anti").unionByName(fresh)
+    replaced = join_on_line_key(before, fresh, "left_semi")
+    touched = replaced.select("transaction_date", "customer_id").unionByName(fresh.select("transaction_date", "customer_id"))
+    dates = touched.select("transaction_date").where("transaction_date is not null").distinct()
+
+    wh = Warehouse(target_dir, calendar)
+    lines = publish_table(lines, target_dir, INTERMEDIATE, "int_store_unioned")
+    wh.tables[(STAGING, "stg_store_files")] = publish_view(lines.select(*STAGED_COLUMNS), STAGING, "stg_store_files")
+    wh.tables[(INTERMEDIATE, "int_store_unioned")] = lines
+    marts = _publish_all(target_dir, MARTS, {**_dimensions(lines, calendar), "fct_store_sales": (star.fact_sales(lines), None)})
+    fct = marts["fct_store_sales"]
+    refreshed = _reports(fct, marts["dim_products"], calendar) | {
+        "rpt_sales_summary": (incremental.refresh_sales_summary(stored["rpt_sales_summary"], fct, dates, calendar), None),
+        "rpt_monthly_store_sales": (
+            incremental.refresh_monthly_store_sales(stored["rpt_monthly_store_sales"], fct, dates, calendar),
+            None,
+        ),
+        "rpt_customer_sales": (incremental.refresh_customer_sales(stored["rpt_customer_sales"], fct, touched), None),
+    }
+    wh.tables |= {(MARTS, n): df for n, df in marts.items()}
+    wh.tables |= {(REPORTING, n): df for n, df in _publish_all(target_dir, REPORTING, refreshed).items()}
+    return wh
+
+
 def table_row_counts(wh: Warehouse) -> DataFrame:
     """Row count of every published table, ordered by layer then name."""
     return (
