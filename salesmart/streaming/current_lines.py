@@ -1,20 +1,17 @@
 """Streaming upsert of current sale-line versions, with daily store totals.
 
-The raw log is read as a stream.  Every micro-batch is merged into a keyed
-table of current versions: for the line keys in the batch, the newest
-version over the table and the batch wins (the same order as
-:func:`salesmart.operators.dedupe.latest_per_key`).  That merge is a maximum
-under a total order, so the final table equals ``latest_per_key`` over the
-whole log whatever the batch boundaries, arrival order or restarts.
-
-Daily totals per store are kept by difference: the batch's changed keys
-contribute their new current version and withdraw their previous one, so a
-corrected line counts only in its current version.  Amounts are carried as
-exact decimals so repeated corrections cannot drift.
-
-Both tables are versioned (:mod:`salesmart.streaming.versioned`) with the
-micro-batch id as version: a replayed batch recomputes the same version from
-the same predecessor, and a batch already committed is skipped.
+The raw log is read as a stream.  Every micro-batch adds its newest version of
+each line it holds, so a batch writes in proportion to its own lines whatever
+the size of the table.  Readers take the newest version over all batches (in
+the order of :func:`salesmart.operators.dedupe.latest_per_key`).  That is a maximum
+under a total order, so the table equals ``latest_per_key`` over the whole log
+whatever the batch boundaries, arrival order or restarts.
+
+``fold`` puts one version of every line in place of all batches before it.  Run it
+after a sync, or once a night, to keep reads short.
+
+Daily totals per store are summed from the current lines when they are read, so a
+corrected line counts only in its current version and no error can add up.
 """
 
 from __future__ import annotations
@@ -23,115 +20,56 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import parse_timestamp
-from salesmart.functions.measures import MONEY_DECIMAL, try_cast_amount, try_cast_quantity
-from salesmart.operators.dedupe import join_on_line_key, latest_per_key
+from salesmart.functions.measures import money_sum, try_cast_amount, try_cast_quantity
+from salesmart.operators.dedupe import latest_per_key
 from salesmart.schemas import RAW_COLUMNS, RAW_SCHEMA
 from salesmart.streaming import versioned
 from salesmart.streaming.file_sync import ANY_AGE, LOG_SCHEMA
 
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("transaction_date", T.DateType(), True),
-        T.StructField("store_id", T.StringType(), True),
-        T.StructField("lines", T.LongType(), True),
-        T.StructField("_qty", T.DecimalType(38, 0), True),
-        T.StructField("_qty_n", T.LongType(), True),
-        T.StructField("_sales", T.DecimalType(38, 6), True),
-        T.StructField("_sales_n", T.LongType(), True),
-    ]
-)
-
-
-def _contributions(lines: DataFrame, sign: int) -> DataFrame:
-    """Per (sale date, store): line count and sums of the staged measures.
-
-    Staging casts are lenient here: an interim current version may still be
-    one that a later sync corrects.
-    """
-    q = try_cast_quantity("quantity").cast("decimal(38,0)")
-    a = try_cast_amount("total_amount").cast(MONEY_DECIMAL)
+
+def daily_store_totals(lines: DataFrame) -> DataFrame:
+    """Per (sale date, store): line count and sums of the staged measures; text that
+    is not a number counts as NULL, since a later batch may correct it."""
     dated = lines.select(
         F.to_date(parse_timestamp("transaction_timestamp")).alias("transaction_date"),
         "store_id",
-        q.alias("q"),
-        a.alias("a"),
+        try_cast_quantity("quantity").alias("_quantity"),
+        try_cast_amount("total_amount").alias("_amount"),
     ).where(F.col("transaction_date").isNotNull())
-    s = F.lit(sign)
     return dated.groupBy("transaction_date", "store_id").agg(
-        (F.count(F.lit(1)) * s).alias("lines"),
-        (F.sum("q") * s).cast("decimal(38,0)").alias("_qty"),
-        (F.count("q") * s).alias("_qty_n"),
-        (F.sum("a") * s).cast("decimal(38,6)").alias("_sales"),
-        (F.count("a") * s).alias("_sales_n"),
-    )
-
-
-def merge_totals(previous: DataFrame, *deltas: DataFrame) -> DataFrame:
-    out = previous.select(*TOTALS_SCHEMA.fieldNames())
-    for d in deltas:
-        out = out.unionByName(d.select(*TOTALS_SCHEMA.fieldNames()))
-    return (
-        out.groupBy("transaction_date", "store_id")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.sum("_qty").cast("decimal(38,0)").alias("_qty"),
-            F.sum("_qty_n").alias("_qty_n"),
-            F.sum("_sales").cast("decimal(38,6)").alias("_sales"),
-            F.sum("_sales_n").alias("_sales_n"),
-        )
-        .where(F.col("lines") != 0)
-    )
-
-
-def daily_totals_view(totals: DataFrame) -> DataFrame:
-    """The published form: NULL sums where no line had a value."""
-    return totals.select(
-        "transaction_date",
-        "store_id",
-        "lines",
-        F.when(F.col("_qty_n") > 0, F.col("_qty")).cast("long").alias("quantity"),
-        F.when(F.col("_sales_n") > 0, F.col("_sales")).cast("double").alias("sales"),
+        F.count(F.lit(1)).alias("lines"), F.sum("_quantity").alias("quantity"), money_sum("_amount").alias("sales")
     )
 
 
 @dataclass
 class CurrentLines:
-    """Keyed table of current line versions (and optional daily totals)."""
+    """Keyed table of current line versions in ``table_dir``."""
 
     table_dir: str
-    totals_dir: str | None = None
 
     def upsert(self, batch: DataFrame, epoch_id: int, stream: str = "") -> None:
-        """Merge a micro-batch of ``stream``.  A batch that was committed before is
+        """Add a micro-batch of ``stream``.  A batch that was committed before is
         skipped; batch numbers of different streams have nothing to do with each
         other, so a new checkpoint on an existing table loses nothing."""
         spark = batch.sparkSession
         done = versioned.committed_epoch(spark, self.table_dir, stream)
-        if done is not None and done >= epoch_id:
-            return
+        if done is None or done < epoch_id:
+            incoming = latest_per_key(batch.select(*RAW_COLUMNS))
+            versioned.write_version(incoming, self.table_dir, self._next_version(spark), stream, epoch_id)
+
+    def _next_version(self, spark: SparkSession) -> int:
         version = versioned.committed_version(spark, self.table_dir)
-        prev = versioned.read_current(spark, self.table_dir, RAW_SCHEMA).select(*RAW_COLUMNS)
-        # the batch is read three times below; keep it instead of re-reading
-        incoming = latest_per_key(batch.select(*RAW_COLUMNS)).persist()
-        try:
-            self._merge(spark, prev, incoming, 0 if version is None else version + 1, stream, epoch_id)
-        finally:
-            incoming.unpersist()
-
-    def _merge(self, spark: SparkSession, prev: DataFrame, incoming: DataFrame, version: int, stream: str, epoch: int) -> None:
-        old_versions = join_on_line_key(prev, incoming, "left_semi")
-        unchanged = join_on_line_key(prev, incoming, "left_anti")
-        current = latest_per_key(old_versions.unionByName(incoming))
-        done = versioned.committed_epoch(spark, self.totals_dir, stream) if self.totals_dir is not None else None
-        if self.totals_dir is not None and (done is None or done < epoch):
-            prev_totals = versioned.read_current(spark, self.totals_dir, TOTALS_SCHEMA)
-            totals = merge_totals(prev_totals, _contributions(current, 1), _contributions(old_versions, -1))
-            versioned.write_version(totals, self.totals_dir, version, stream, epoch)
-        versioned.write_version(unchanged.unionByName(current), self.table_dir, version, stream, epoch)
+        return 0 if version is None else version + 1
+
+    def fold(self, spark: SparkSession) -> None:
+        """Write the current lines once and read only them from then on.  Folders of
+        earlier versions stay for readers that began before; their owner may remove
+        them.  Not to be called while a stream writes to the table."""
+        version = self._next_version(spark)
+        versioned.write_version(self.current(spark), self.table_dir, version, since=version)
 
     def start(self, log_stream: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
         def upsert(batch: DataFrame, epoch_id: int) -> None:
@@ -142,11 +80,10 @@ class CurrentLines:
         return writer.start()
 
     def current(self, spark: SparkSession) -> DataFrame:
-        df = versioned.read_current(spark, self.table_dir, RAW_SCHEMA)
-        return df.select(*RAW_COLUMNS)
+        return latest_per_key(versioned.read_all(spark, self.table_dir, RAW_SCHEMA).select(*RAW_COLUMNS))
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        return daily_totals_view(versioned.read_current(spark, self.totals_dir, TOTALS_SCHEMA))
+        return daily_store_totals(self.current(spark))
 
 
 def raw_stream(

@@ -22,6 +22,8 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.LongType(), True),
         T.StructField("stream", T.StringType(), True),
         T.StructField("epoch", T.LongType(), True),
+        # Of a table that grows by versions: the oldest one that readers still need.
+        T.StructField("since", T.LongType(), True),
     ]
 )
 
@@ -50,8 +52,11 @@ def committed_epoch(spark: SparkSession, table_dir: str, stream: str) -> int | N
 
 
 def read_all(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """The rows of all committed versions together, for tables that only grow."""
-    versions = [r["version"] for r in _commits(spark, table_dir).select("version").distinct().collect()]
+    """The rows of all committed versions together, for tables that grow by
+    versions; those before the last one that replaced all others are left out."""
+    found = _commits(spark, table_dir).select("version", "since").distinct().collect()
+    since = max((r["since"] for r in found if r["since"] is not None), default=0)
+    versions = sorted({r["version"] for r in found if r["version"] >= since})
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[_version_path(table_dir, v) for v in versions])
@@ -70,11 +75,14 @@ def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | Non
     return read_version(spark, table_dir, v)
 
 
-def write_version(df: DataFrame, table_dir: str, version: int, stream: str | None = None, epoch: int | None = None) -> None:
+def write_version(
+    df: DataFrame, table_dir: str, version: int, stream: str | None = None, epoch: int | None = None, since: int | None = None
+) -> None:
     """Write ``df`` as version ``version`` and commit it, with the micro-batch it
-    comes from if it is one."""
+    comes from if it is one.  ``since`` is the oldest version that :func:`read_all`
+    still reads from then on."""
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(_version_path(table_dir, version))
-    spark.createDataFrame([(int(version), stream, epoch)], _COMMIT_SCHEMA).write.mode("append").parquet(
+    spark.createDataFrame([(int(version), stream, epoch, since)], _COMMIT_SCHEMA).write.mode("append").parquet(
         os.path.join(table_dir, _COMMITS)
     )
