@@ -60,6 +60,15 @@ class CurrentLines:
             incoming = latest_per_key(batch.select(*RAW_COLUMNS))
             versioned.write_version(incoming, self.table_dir, self._next_version(spark), stream, epoch_id)
 
+    def add_passed_over(self, spark: SparkSession, log_dir: str) -> None:
+        """Add the rows of files that a file sync added beside its log's stream, because
+        they were rewritten in place; each of its versions once.  Call it after every
+        run over :func:`synced_stream`, not while a stream writes to the table."""
+        late = f"{log_dir}-late"
+        done, last = versioned.committed_epoch(spark, self.table_dir, late), versioned.committed_version(spark, late)
+        for version in range(0 if done is None else done + 1, 0 if last is None else last + 1):
+            self.upsert(versioned.read_version(spark, late, version).where("record_kind = 'row'"), version, late)
+
     def _next_version(self, spark: SparkSession) -> int:
         version = versioned.committed_version(spark, self.table_dir)
         return 0 if version is None else version + 1
@@ -100,7 +109,8 @@ def raw_stream(
 
 
 def synced_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The rows of a file-sync log read as a stream."""
+    """The rows of a file-sync log read as a stream, without those of files that were
+    rewritten in place: :meth:`CurrentLines.add_passed_over` adds them."""
     reader = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
