@@ -5,9 +5,12 @@ its end, of the probability of the word's class after the class before it, and
 of the word within its class.  Exchange clustering finds the classes: words move
 one at a time to the class that raises the likelihood of the corpus most.
 
-Frequent words are clustered one by one, all others in groups with equal endings,
-so the clustering works on a table of bounded size that is counted over the
-whole corpus.  Word counts are exact for every word.
+The clustering starts from a table of bounded size: the most frequent words one by
+one, all others in groups with equal endings.  Then every other word that occurs
+LEAST times moves on its own, by the classes of all its neighbours in the corpus.
+Each of these sweeps is one Spark job over a stored table of neighbours; tasks get
+nine bytes a word, its hash and its class.  Only words too rare to show a class
+keep that of their ending.  Word counts are exact for every word.
 """
 
 from __future__ import annotations
@@ -19,26 +22,32 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import Workspace, bounded_batches, text_bytes
+from salesmart.llm.common import Workspace, batch_of, bounded_batches, text_bytes
 
 #: One of so many folds of documents, and which one, is held out of training.
 FOLDS, HELD_FOLD = 7, 2
 #: Words whose counts go to every task; all others are looked up in a join.
 CARRIED = 200_000
 CARRIED_BYTES = 64
-#: What is clustered: so many frequent words, so many groups of other words, and
-#: the boundary of texts.
+#: What the clustering starts from: so many frequent words, so many groups of other
+#: words, and the boundary of texts.
 FREQUENT, GROUPS = 1_536, 511
 ITEMS = FREQUENT + GROUPS + 1
 BOUNDARY = ITEMS - 1
+#: Words that occur so often in training texts are items of their own, from ITEMS on.
+LEAST = 5
 #: Classes of words; the boundary has one more of its own.
 CLASSES, SWEEPS = 60, 5
 SMOOTHING = 0.5
 #: Distinct words that a task counts before it passes them on.
 COUNTED_AT_ONCE = 400_000
+#: Words of text whose neighbours a task sorts at once, and words it moves at once.
+SORTED_AT_ONCE, MOVED_AT_ONCE = 2_000_000, 500
 
 
 def held_out(doc_id: Column) -> Column:
@@ -71,17 +80,32 @@ def count_words(rows: DataFrame) -> DataFrame:
 
 
 class _Items(dict):
-    """Items by word: its own for a frequent word, else that of its ending."""
+    """Items by word: its own for a frequent word and for one whose hash is in the
+    sorted ``hashes``, else that of its ending."""
+
+    def __init__(self, frequent: list[bytes], hashes: np.ndarray):
+        super().__init__(zip(frequent, range(FREQUENT), strict=False))
+        self.frequent, self.hashes = dict(self), hashes
 
     def __missing__(self, word: bytes) -> int:
-        return FREQUENT + crc32(word[-2:]) % GROUPS
+        item = FREQUENT + crc32(word[-2:]) % GROUPS
+        if len(self.hashes):
+            key = np.uint64(xxhash.xxh64_intdigest(word, 42))
+            at = int(self.hashes.searchsorted(key))
+            if at < len(self.hashes) and self.hashes[at] == key:
+                item = ITEMS + at
+        if len(self) > COUNTED_AT_ONCE:
+            self.clear()
+            self.update(self.frequent)
+        self[word] = item
+        return item
 
 
 def count_pairs(rows: DataFrame, frequent: list[bytes]) -> np.ndarray:
     """How often item j follows item i in the training texts (ITEMS x ITEMS)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, total = _Items(zip(frequent, range(FREQUENT), strict=False)), np.zeros(ITEMS * ITEMS, np.int64)
+        items, total = _Items(frequent, np.empty(0, np.uint64)), np.zeros(ITEMS * ITEMS, np.int64)
         for batch in batches:
             found = [BOUNDARY]
             for text in text_bytes(batch.column(0)):
@@ -160,6 +184,141 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return own
 
 
+def list_neighbours(rows: DataFrame, frequent: list[bytes], hashes: np.ndarray) -> DataFrame:
+    """``item`` from ITEMS on and ``near``: its neighbours in the training texts, one
+    number for each, twice the neighbour's item and one more if it follows."""
+    fields = [("item", pa.int32()), ("near", pa.binary())]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, found = _Items(frequent, hashes), [BOUNDARY]
+
+        def passed_on() -> pa.RecordBatch:
+            path = np.array(found, np.int64)
+            at = np.flatnonzero(path >= ITEMS)
+            at = at[np.argsort(path[at], kind="stable")]
+            item, first = np.unique(path[at], return_index=True)
+            near = np.stack([path[at - 1] * 2, path[at + 1] * 2 + 1], axis=1).astype(np.uint32)
+            ends = np.append(first, len(at)) * near.itemsize * 2
+            packed = pa.Array.from_buffers(pa.binary(), len(item), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(near)])
+            return batch_of({"item": pa.array(item, pa.int32()), "near": packed}, fields)
+
+        for batch in batches:
+            for text in text_bytes(batch.column(0)):
+                found += map(items.__getitem__, text.lower().split())
+                found.append(BOUNDARY)
+                if len(found) > SORTED_AT_ONCE:
+                    yield passed_on()
+                    found = [BOUNDARY]
+        yield passed_on()
+
+    near = rows.where("not held_out").select("text").mapInArrow(run, "item int, near binary")
+    return near.groupBy("item").agg(F.collect_list("near").alias("near"))
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Items of a batch of neighbours; per neighbour the row, its item and whether it follows."""
+    parts = batch.column(1).flatten()
+    rows = pc.list_parent_indices(batch.column(1)).to_numpy()
+    near = np.frombuffer(b"".join(parts.to_pylist()), np.uint32)
+    return batch.column(0).to_numpy(), np.repeat(rows, pc.binary_length(parts).to_numpy() // near.itemsize), near >> 1, near & 1
+
+
+def count_classes(neighbours: DataFrame, own: np.ndarray) -> np.ndarray:
+    """How often class j follows class i where a word of ``neighbours`` is one of the two."""
+    count = CLASSES + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(count * count, np.int64)
+        for batch in batches:
+            item, row, near, follows = _unpacked(batch)
+            this, other = own[item[row]].astype(np.int64), own[near]
+            cells = np.where(follows, this * count + other, other * np.int64(count) + this)
+            # A pair of two such words is listed with both and counts with the first.
+            total += np.bincount(cells[(follows > 0) | (near < ITEMS)], minlength=count * count)
+        yield pa.RecordBatch.from_pydict({"cell": pa.array(range(count * count), pa.int32()), "n": total})
+
+    table = np.zeros(count * count)
+    for cell, n in neighbours.mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n")).collect():
+        table[cell] = n
+    return table.reshape(count, count)
+
+
+def likelihood(table: np.ndarray) -> float:
+    """Log-likelihood of the corpus by its class pairs, but for a part that no move changes."""
+    return float(_xlogx(table).sum() - _xlogx(table.sum(axis=0)).sum() - _xlogx(table.sum(axis=1)).sum())
+
+
+def gains(table: np.ndarray, old: np.ndarray, left: np.ndarray, right: np.ndarray, itself: np.ndarray) -> np.ndarray:
+    """What the likelihood gains when a word that has left class ``old`` joins each
+    class (words x classes).  ``left`` and ``right`` count the classes before and
+    after each word, ``itself`` the pairs of the word with itself."""
+    every = np.arange(len(old))
+
+    def cells_gain(table: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        word, near = np.nonzero(left)
+        n, own, cells = left[word, near], old[word], table[near]
+        cells[np.arange(len(word)), own] -= n
+        same = np.flatnonzero(near == own)
+        cells[same] -= right[word[same]]
+        cells[same, own[same]] -= itself[word[same]]
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        out = np.zeros(left.shape)
+        out[word[first]] = np.add.reduceat(_xlogx(cells + n[:, None]) - _xlogx(cells), first)
+        return out
+
+    gain = cells_gain(table, left, right) + cells_gain(table.T, right, left)
+    before, after = left.sum(axis=1) + itself, right.sum(axis=1) + itself
+    cell, rows, columns = (np.tile(x, (len(old), 1)) for x in (table.diagonal(), table.sum(axis=1), table.sum(axis=0)))
+    cell[every, old] -= left[every, old] + right[every, old] + itself
+    rows[every, old] -= after
+    columns[every, old] -= before
+    gain += _xlogx(cell + left + right + itself[:, None]) + _xlogx(cell) - _xlogx(cell + left) - _xlogx(cell + right)
+    return gain - _xlogx(rows + after[:, None]) + _xlogx(rows) - _xlogx(columns + before[:, None]) + _xlogx(columns)
+
+
+def sweep(neighbours: DataFrame, own: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Classes of all items after each word of ``neighbours`` has joined its best class.
+
+    A task keeps its copy of the class pairs ``start`` up to date with its own moves.
+    """
+    count = CLASSES + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, label = start.copy(), np.eye(count)
+        for batch in batches:
+            item, row, near, follows = _unpacked(batch)
+            alike = near == item[row]
+            itself = np.bincount(row[alike & (follows > 0)], minlength=len(item)).astype(float)
+            keys = (row * 2 + follows) * count + own[near]
+            sides = np.bincount(keys[~alike], minlength=len(item) * 2 * count).reshape(-1, 2, count).astype(float)
+            new = own[item]
+            for i in range(0, len(item), MOVED_AT_ONCE):
+                part = slice(i, i + MOVED_AT_ONCE)
+                old, left, right = own[item[part]], sides[part, 0], sides[part, 1]
+                new[part] = gains(table, old, left, right, itself[part])[:, :CLASSES].argmax(axis=1)
+                moved = label[new[part]] - label[old]
+                table += left.T @ moved + moved.T @ right + np.diag(itself[part] @ moved)
+            yield pa.RecordBatch.from_pydict({"item": pa.array(item, pa.int32()), "class": pa.array(new, pa.int32())})
+
+    moved = neighbours.mapInArrow(run, "item int, class int").toArrow()
+    out = own.copy()
+    out[moved["item"].to_numpy()] = moved["class"].to_numpy()
+    return out
+
+
+def cluster_words(neighbours: DataFrame, own: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all items and the class pairs, from those given, after up to SWEEPS
+    sweeps; ends when a sweep no longer raises the likelihood."""
+    others = table - count_classes(neighbours, own)
+    for _ in range(SWEEPS):
+        new = sweep(neighbours, own, table)
+        found = others + count_classes(neighbours, new)
+        if likelihood(found) <= likelihood(table):
+            break
+        own, table = new, found
+    return own, table
+
+
 @dataclass
 class Model:
     """Everything a task needs to score texts but the counts of rarer words."""
@@ -167,7 +326,9 @@ class Model:
     carried: dict[bytes, int]
     carried_log: np.ndarray
     carried_known: np.ndarray
-    frequent: list[bytes]
+    carried_own: np.ndarray
+    #: Sorted hashes of the words that are items from ITEMS on, and every item's class.
+    hashes: np.ndarray
     own: np.ndarray
     #: log10 of each class after each class, and less the size of the word's class.
     steps: np.ndarray
@@ -189,16 +350,26 @@ def most_frequent(words: DataFrame) -> DataFrame:
     return short.where(F.col("level") >= least).select("word", "n", "n_all")
 
 
-def fit(rows: DataFrame, words: DataFrame) -> Model:
+def fit(rows: DataFrame, words: DataFrame, work: Workspace) -> Model:
     """Learn classes and their probabilities from the training rows."""
-    top = most_frequent(words).toPandas().sort_values(["n_all", "word"], ascending=[False, True])
+    top = most_frequent(words).toArrow().to_pandas().sort_values(["n_all", "word"], ascending=[False, True])
     names, n = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.float64)
     frequent = names[:FREQUENT]
     pairs = count_pairs(rows, frequent)
     own = exchange(pairs)
+    member = np.eye(CLASSES + 1)[own]
+    table = member.T @ pairs @ member
+
+    ending = F.crc32(F.substring("word", -2, 2)) % GROUPS
+    single = words.where(F.col("n") >= LEAST).select(F.xxhash64("word").alias("hash"), ending.cast("int").alias("ending")).toArrow()
+    hashes, first = np.unique(single["hash"].to_numpy().view(np.uint64), return_index=True)
+    own = np.concatenate([own, own[FREQUENT + single["ending"].to_numpy()[first]]]).astype(np.uint8)
+    neighbours = work.store(list_neighbours(rows, frequent, hashes), "neighbours")
+    own, table = cluster_words(neighbours, own, table)
+    work.drop("neighbours")
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, total = _Items(zip(frequent, range(FREQUENT), strict=False)), np.zeros(CLASSES + 1, np.int64)
+        items, total = _Items(frequent, hashes), np.zeros(CLASSES + 1, np.int64)
         for batch in batches:
             held = np.fromiter(map(items.__getitem__, batch.column(0).to_pylist()), np.int64, batch.num_rows)
             total += np.bincount(own[held], minlength=CLASSES + 1)
@@ -208,11 +379,11 @@ def fit(rows: DataFrame, words: DataFrame) -> Model:
     size = np.zeros(CLASSES + 1)
     for label, found in kinds:
         size[label] = found
-    member = np.eye(CLASSES + 1)[own]
-    table = member.T @ pairs @ member
     steps = np.log10((table + SMOOTHING) / (table.sum(axis=1, keepdims=True) + SMOOTHING * (CLASSES + 1)))
     steps[:, :CLASSES] -= np.log10(table.sum(axis=0) + size + 1)[:CLASSES]
-    return Model({w: i for i, w in enumerate(names)}, np.log10(n + 1), n > 0, frequent, own, steps)
+    items = _Items(frequent, hashes)
+    carried_own = own[np.fromiter(map(items.__getitem__, names), np.int64, len(names))]
+    return Model({w: i for i, w in enumerate(names)}, np.log10(n + 1), n > 0, carried_own, hashes, own, steps)
 
 
 def score_texts(rows: DataFrame, model: Model) -> DataFrame:
@@ -220,10 +391,7 @@ def score_texts(rows: DataFrame, model: Model) -> DataFrame:
     that they do not know the counts of (``rare``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = _Items(zip(model.frequent, range(FREQUENT), strict=False))
-        number = model.carried
-        # By number of a carried word: its class; rarer words follow by group.
-        own = model.own[np.fromiter(map(items.__getitem__, number), np.int64, len(number))]
+        items, number = _Items([], model.hashes), model.carried
         for batch in batches:
             out: dict[str, list] = {c: [] for c in ("n_words", "known", "log_counts", "steps", "rare")}
             for text in text_bytes(batch.column("text")):
@@ -233,7 +401,7 @@ def score_texts(rows: DataFrame, model: Model) -> DataFrame:
                 rare = [words[i] for i in missing.tolist()]
                 held = found[found >= 0]
                 path = np.full(len(words) + 2, model.own[BOUNDARY])
-                path[1:-1][found >= 0] = own[held]
+                path[1:-1][found >= 0] = model.carried_own[held]
                 path[1:-1][missing] = model.own[np.fromiter(map(items.__getitem__, rare), np.int64, len(rare))]
                 out["n_words"].append(len(words))
                 out["known"].append(int(model.carried_known[held].sum()))
@@ -268,7 +436,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = rows.where("not held_out").count()
     tokens, kinds = found + texts, distinct + (texts > 0)
 
-    scored = work.store(score_texts(rows, fit(rows, words)), "scored")
+    scored = work.store(score_texts(rows, fit(rows, words, work)), "scored")
     rare = scored.select("row_id", F.explode("rare").alias("word")).join(words.where("n > 0").select("word", "n"), "word")
     rare = rare.groupBy("row_id").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"))
     every = F.col("log_counts") + F.coalesce("rare_log", F.lit(0.0))

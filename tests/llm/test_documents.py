@@ -223,6 +223,38 @@ def test_exchange_finds_alternating_classes():
     assert len(set(own[:4])) == len(set(own[4:8])) == 1 and own[0] != own[4] and own[8] == 2
 
 
+def test_gains_are_those_of_the_likelihood():
+    """Every gain is the likelihood with the word in that class, less one constant."""
+    pairs = np.random.default_rng(5).integers(0, 9, (12, 12)).astype(float)
+    own = np.arange(12) % 4
+    for word in range(12):
+        others = np.arange(12) != word
+        left, right = (np.bincount(own[others], n[others], 4)[None] for n in (pairs[:, word], pairs[word]))
+        member = np.eye(4)
+        table = member[own].T @ pairs @ member[own]
+        found = class_lm.gains(table, own[[word]], left, right, pairs[word, [word]])[0]
+        whole = []
+        for c in range(4):
+            m = member[np.where(others, own, c)]
+            whole.append(class_lm.likelihood(m.T @ pairs @ m))
+        assert found - found[0] == pytest.approx(np.array(whole) - whole[0])
+
+
+def test_words_of_one_ending_get_classes_of_their_own(spark):
+    """Words made up for this test: two kinds of rarer words with one ending, each
+    among frequent words that the other kind never meets."""
+    rng = np.random.default_rng(6)
+    texts = []
+    for k in range(400):
+        words = [f"f{2 * i + k % 2}" for i in rng.integers(class_lm.FREQUENT // 2, size=300)]
+        words[5::60] = [f"{'ab'[k % 2]}{i}xx" for i in rng.integers(30, size=5)]
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame([(t, False) for t in texts], "text string, held_out boolean")
+    model = class_lm.fit(rows, class_lm.count_words(rows), Workspace(spark, "test"))
+    a, b = ({int(model.carried_own[model.carried[f"{kind}{i}xx".encode()]]) for i in range(30)} for kind in "ab")
+    assert not a & b
+
+
 def test_fingerprints_of_equal_edited_and_other_texts():
     rng = np.random.default_rng(2)
     a, b = (" ".join(f"{x:x}" for x in rng.integers(0, 1 << 30, 2_000)).encode() for _ in range(2))
