@@ -55,7 +55,7 @@ FURTHER = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("bearer", r"Bearer [A-Za-z0-9._~+/-]{20,}"),
-    Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/@]{1,64}@"),
+    Rule("url_login", r"://[^\s/:@]+:[^\s/@]+@"),
 )
 
 #: A sequence is followed exactly while it has at most so many variants.

@@ -153,6 +153,14 @@ def test_secrets_match_plain_search(spark):
     assert found[12].n_assign == 1 and found[13].n_hex == 1 and found[16].n_assign == 0
 
 
+def test_logins_in_urls_are_found_at_any_length(spark):
+    """The users and passwords are made up for this test."""
+    lengths = [(1, 1), (64, 64), (65, 1), (4, 65), (4, 93), (300, 5_000)]
+    docs = spark.createDataFrame([(i, f"see https://{'u' * a}:{'P' * b}@example.org/") for i, (a, b) in enumerate(lengths)], "doc_id long, text string")
+    found = by_id(secrets.find_secrets(docs))
+    assert [found[i].spans for i in range(len(lengths))] == [f"url_login:9:{14 + a + b}" for a, b in lengths]
+
+
 def test_trigram_queries_never_exclude_a_match():
     for rule, text in ((secrets.COUNTED[0], b"PassWD : abcdefg"), (secrets.FURTHER[0], b"-----BEGIN RSA PRIVATE KEY-----")):
         assert secrets.finder([rule])([b"none", text])[1]
