@@ -22,8 +22,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def bounded_batches(spark: SparkSession) -> None:
-    """Limit Arrow batches by bytes as well as by rows."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    """Limit Arrow batches by bytes as well as by rows, unless the session has its
+    own limit."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, str(BATCH_BYTES))
 
 
 class Workspace:
@@ -90,12 +93,14 @@ def connected_components(edges: DataFrame, work: Workspace, name: str = "compone
 
     Alternates large-star and small-star steps, which link each node's larger,
     then its smaller neighbours to the smallest one seen.  Edges never grow in
-    number, and a hub's neighbours are reduced with partial aggregates rather
-    than gathered in one task.  The steps end when the edges no longer change.
+    number.  A hub's neighbours are reduced with partial aggregates, and its
+    links stay where they are (see :func:`join_groups`), so no task gets them
+    all.  The steps end when the edges no longer change.
     """
 
-    def least(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    def joined_to_least(pairs: DataFrame, table: str) -> DataFrame:
+        least = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n"))
+        return join_groups(pairs, work.store(least, table), "a", "n")
 
     current = work.store(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{name}-0"
@@ -103,23 +108,36 @@ def connected_components(edges: DataFrame, work: Workspace, name: str = "compone
     step, before = 0, None
     while True:
         seen = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == before:
+        if seen == before or not seen[0]:
             break
         before, step = seen, step + 1
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.join(least(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = joined_to_least(both, f"{name}-near-{step}").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = work.store(large.where("a <> b").distinct(), f"{name}-large-{step}")
-        low = least(large)
-        small = large.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        small = small.unionByName(low.select("a", F.col("m").alias("b")))
+        small = joined_to_least(large, f"{name}-low-{step}")
+        small = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         after = work.store(small.where("a <> b").distinct(), f"{name}-{step}")
-        work.drop(f"{name}-{step - 1}")
-        work.drop(f"{name}-large-{step}")
+        for done in (f"{name}-{step - 1}", f"{name}-near-{step}", f"{name}-large-{step}", f"{name}-low-{step}"):
+            work.drop(done)
         current = after
     nodes = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.unionByName(current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
+def name_components(nodes: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
+    """``node``, ``copies`` and ``component_id``, the smallest ``first_id`` in the
+    node's component, for every row of ``nodes`` (``node``, ``first_id``, ``copies``).
+
+    ``labels`` are those of :func:`connected_components`; nodes without one are
+    components of their own.
+    """
+    known = nodes.join(labels, "node", "left").select("node", "first_id", "copies", F.coalesce("component", "node").alias("component"))
+    known = work.store(known, "labelled")
+    groups = known.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
+    groups = work.store(groups, "groups")
+    return work.store(join_groups(known, groups, "component", "members").select("node", "copies", "component_id"), "named")
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

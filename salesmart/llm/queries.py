@@ -6,10 +6,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.llm.class_lm import score_documents
 from salesmart.llm.common import Workspace
+from salesmart.llm.embedding_dedup import near_duplicate_vectors
 from salesmart.llm.exact_dedup import DigestIndex, deduplicate
+from salesmart.llm.infilling import fill_in_middle, original_text
 from salesmart.llm.mixing import mix
 from salesmart.llm.piece_codec import encode_documents
 from salesmart.llm.quality import score_quality
@@ -76,3 +79,16 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probabilities of all documents under the class-based language model."""
     return score_documents(_documents(spark, sf_dir))
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings of equal label."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def infilled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lengths and digests of all documents rewritten for fill-in-the-middle training."""
+    made = fill_in_middle(_documents(spark, sf_dir))
+    restored = original_text(F.col("output"), F.col("form"))
+    digests = [F.sha2(text.cast("binary"), 256).alias(name) for name, text in (("output_sha256", F.col("output")), ("restored_sha256", restored))]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)

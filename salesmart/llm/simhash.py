@@ -19,7 +19,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import Workspace, batch_of, bounded_batches, connected_components, join_groups, small_broadcast, text_bytes
+from salesmart.llm.common import (
+    Workspace,
+    batch_of,
+    bounded_batches,
+    connected_components,
+    join_groups,
+    name_components,
+    small_broadcast,
+    text_bytes,
+)
 
 HASH_SEED = 42
 #: Blocks that two close fingerprints certainly share.
@@ -143,13 +152,7 @@ def near_duplicates(docs: DataFrame, width: int, distance: int) -> DataFrame:
     rows = work.store(fingerprint_documents(docs, width), "fingerprints")
     prints = work.store(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct")
     labels = connected_components(close_links(prints, distance, work), work)
-    known = prints.join(labels, prints.fp == labels.node, "left").select(
-        "fp", "first_id", "copies", F.coalesce("component", "fp").alias("component")
-    )
-    known = work.store(known, "labelled")
-    groups = known.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
-    groups = work.store(groups, "groups")
-    named = work.store(join_groups(known, groups, "component", "members").select("fp", "copies", "component_id"), "named")
+    named = name_components(prints.withColumnRenamed("fp", "node"), labels, work).withColumnRenamed("node", "fp")
     return join_groups(rows, named, "fp", "copies").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
