@@ -23,16 +23,16 @@ def is_unreadable(c: Column | str) -> Column:
 
 
 def _strict(c: Column, value: Column) -> Column:
-    return F.when(is_unreadable(c), F.raise_error(F.concat(F.lit("not a number: "), c))).otherwise(value)
+    return F.coalesce(value, F.when(c.isNotNull(), F.raise_error(F.concat(F.lit("not a number: "), c))))
 
 
 def cast_quantity(c: Column | str) -> Column:
     """Text quantity to a whole number, rounding half away from zero.
 
     Going through ``decimal(38,0)`` rounds ``2.5`` to 3 and ``-2.5`` to -3,
-    where a direct cast would fail or truncate.  Text that is not a number
-    raises whatever the session's ANSI mode: staging must not silently lose a
-    current sale line.
+    where a direct cast would fail or truncate.  Text that is not a number, or
+    one too large for a long, raises whatever the session's ANSI mode: staging
+    must not silently lose a current sale line.
     """
     return _strict(_col(c), try_cast_quantity(c))
 
@@ -44,11 +44,14 @@ def cast_amount(c: Column | str) -> Column:
 
 def try_cast_quantity(c: Column | str) -> Column:
     """Like :func:`cast_quantity` but NULL for text that is not a number."""
-    return F.when(~is_unreadable(c), F.trim(_col(c)).try_cast("decimal(38,0)").try_cast("long"))
+    text = F.trim(_col(c))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,0)").try_cast("long"))
 
 
 def try_cast_amount(c: Column | str) -> Column:
-    return F.when(~is_unreadable(c), F.trim(_col(c)).try_cast("double"))
+    """Like :func:`cast_amount` but NULL for text that is not a number."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def readable_measures(df: DataFrame) -> DataFrame:
