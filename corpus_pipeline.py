@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import queries
-from salesmart.llm.common import Workspace, fresh_name
+from salesmart.llm.common import fresh_name
 from salesmart.llm.exact_dedup import DigestIndex, deduplicate
 from salesmart.llm.mixing import mix
 from salesmart.llm.piece_codec import encode_documents
 from salesmart.llm.quality import THRESHOLD, fit, with_scores
 from salesmart.llm.simhash import near_duplicates
 from salesmart.sources.tables import read_table
+from salesmart.storage import Workspace
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

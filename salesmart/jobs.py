@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import audit_columns, null_if_blank, surrogate_key
-from salesmart.operators import analytics, dashboards, dedupe, histories, lineage, quality, reports, star
-from salesmart.operators.staging import enrich_sales, stage_sales
+from salesmart.functions.measures import readable_measures
+from salesmart.operators import analytics, baskets, customers, dashboards, dedupe, forecasts, histories, lineage, product_names, quality, reports, star
+from salesmart.operators.staging import enrich_sales, stage_rows, stage_sales
 from salesmart.plans import checks, incremental
 from salesmart.plans import warehouse as wh
 from salesmart.schemas import STAGED_COLUMNS
 from salesmart.session import work_dir
 from salesmart.sources.calendar import DEFAULT_DAYS, DEFAULT_START, Calendar
 from salesmart.sources import landed
-from salesmart.sources.tables import read_check_catalog, read_csv_lines, read_raw
+from salesmart.sources.tables import RAW_TABLE, read_check_catalog, read_csv_lines, read_raw
+from salesmart.storage import Workspace
+from salesmart.streaming.alerts import DeliveryWatch
+from salesmart.streaming.current_lines import raw_stream
 
 
 def _calendar(start: str = DEFAULT_START, days: int = DEFAULT_DAYS, as_of: str | None = None) -> Calendar:
@@ -427,3 +431,58 @@ def sale_line_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return histories.missing_store_days(star.fact_with_calendar(_fact(spark, source_dir), _calendar()))
+
+
+# --- customers, baskets, forecasts ------------------------------------------
+
+
+def _readable_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current lines with NULL for numbers that cannot be read."""
+    return enrich_sales(stage_rows(readable_measures(dedupe.latest_per_key(read_raw(spark, source_dir)))))
+
+
+def _readable_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.fact_sales(_readable_lines(spark, source_dir))
+
+
+def basket_rules(spark: SparkSession, source_dir: str, min_support: float = 0.001) -> DataFrame:
+    return baskets.market_basket_rules(_fact(spark, source_dir), min_support)
+
+
+def baskets_posted_twice(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.reposted_baskets(_readable_fact(spark, source_dir))
+
+
+def customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_segments(star.fact_with_calendar(_fact(spark, source_dir), _calendar()))
+
+
+def store_customers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a summary per store and month, then answer every period from these."""
+    sketches = customers.monthly_customer_sketches(star.fact_with_calendar(_readable_fact(spark, source_dir), _calendar()))
+    return customers.customers_any_period(Workspace(spark, "customer-sketches").store(sketches, "monthly"))
+
+
+def store_forecast(spark: SparkSession, source_dir: str, cutoff: str = "2025-12-03", horizon: int = 28) -> DataFrame:
+    daily = Workspace(spark, "forecast").store(store_daily(spark, source_dir).select("date", "store_id", "sales"), "daily")
+    return forecasts.store_sales_forecast(daily, cutoff, horizon)
+
+
+def unusual_days(spark: SparkSession, source_dir: str, limit: float = 5) -> DataFrame:
+    return forecasts.unusual_store_days(star.fact_with_calendar(_readable_fact(spark, source_dir), _calendar()), limit)
+
+
+def products_with_same_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_names.same_product_names(star.dim_products(_readable_lines(spark, source_dir)))
+
+
+def month_end_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return histories.summary_at_many_times(read_raw(spark, source_dir), _calendar())
+
+
+def silent_store_alerts(spark: SparkSession, source_dir: str, silent_days: int = 3) -> DataFrame:
+    """Watch the whole raw log from its start, with a new alert table."""
+    work = Workspace(spark, "store-alerts")
+    watch = DeliveryWatch(f"{work.path}/alerts", f"{work.path}/checkpoint", silent_days)
+    watch.run(raw_stream(spark, source_dir, f"{RAW_TABLE}.parquet"))
+    return watch.alerts(spark)

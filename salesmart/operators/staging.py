@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from salesmart.operators.dedupe import LATEST_PER_KEY_SQL, latest_per_key
 from salesmart.schemas import ENRICHED_COLUMNS, STAGED_COLUMNS
 
 
-def stage_rows(current: DataFrame) -> DataFrame:
-    """Type and clean already-deduplicated raw rows (no row is dropped).
+def stage_rows(current: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Type and clean already-deduplicated raw rows (no row is dropped); columns
+    named in ``keep`` are passed on as they are.
 
     Sale time is parsed leniently (bad text becomes NULL), names and
     categories lose outer spaces, quantity and amounts are cast strictly and
@@ -31,6 +34,7 @@ def stage_rows(current: DataFrame) -> DataFrame:
         "total_amount",
         F.lower("payment_method").alias("payment_method"),
         "_extracted_at",
+        *keep,
     )
 
 

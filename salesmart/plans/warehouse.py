@@ -219,12 +219,14 @@ DIMENSIONS, FACTS = f"{MARTS}.dimensions", f"{MARTS}.facts"
 
 
 def rebuild_layer(raw: DataFrame, target_dir: str, layer: str = REPORTING, calendar: Calendar = Calendar()) -> Warehouse:
-    """Publish the tables of one layer again from the stored tables beneath it, and
-    leave all others as they are; returns the rebuilt tables.
+    """Publish the tables of one layer again from the published tables and views beneath
+    it, and leave all others as they are; returns the rebuilt tables.
 
     Layers are staging, intermediate, marts, marts.dimensions, marts.facts and
-    reporting.  Only staging reads the raw log: what came in since the
-    fact was built does not show in rebuilt reports.
+    reporting.  Staging is a view of the raw log, and intermediate stores what that
+    view shows now.  All other layers read stored tables: what came in since the fact was built
+    does not show in rebuilt reports.  Rebuilding all layers in turn equals a full
+    build.
     """
     if layer not in (STAGING, INTERMEDIATE, MARTS, DIMENSIONS, FACTS, REPORTING):
         raise ValueError(f"no layer named {layer}")
@@ -232,11 +234,11 @@ def rebuild_layer(raw: DataFrame, target_dir: str, layer: str = REPORTING, calen
     if layer == STAGING:
         rebuilt.tables[(STAGING, "stg_store_files")] = publish_view(stage_sales(raw), STAGING, "stg_store_files")
         return rebuilt
-    stored = open_warehouse(raw.sparkSession, target_dir, calendar)
     if layer == INTERMEDIATE:
-        lines = enrich_sales(stored["stg_store_files"])
+        lines = publish_table(enrich_sales(stage_sales(raw)), target_dir, INTERMEDIATE, "int_store_unioned")
         rebuilt.tables[(INTERMEDIATE, "int_store_unioned")] = publish_view(lines, INTERMEDIATE, "int_store_unioned")
         return rebuilt
+    stored = open_warehouse(raw.sparkSession, target_dir, calendar)
     tables: dict[str, tuple[DataFrame, list[str] | None]] = {}
     if layer in (MARTS, DIMENSIONS):
         tables |= _dimensions(stored["int_store_unioned"], calendar)

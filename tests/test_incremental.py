@@ -10,7 +10,7 @@ from golden import AS_OF, golden_raw
 from salesmart.operators.staging import enrich_sales, incremental_filter, stage_sales
 from salesmart.operators.star import fact_sales
 from salesmart.plans import incremental
-from salesmart.plans.warehouse import PUBLISHED_TABLES, build_warehouse, table_row_counts
+from salesmart.plans.warehouse import PUBLISHED_TABLES, build_warehouse, rebuild_layer, table_row_counts
 from salesmart.schemas import RAW_SCHEMA
 from salesmart.sources.calendar import Calendar
 from salesmart.streaming import versioned
@@ -136,3 +136,16 @@ def test_refresh_customers_after_merge_equals_rebuild(spark, scratch):
     assert sorted(r[0] for r in who.collect()) == ["C1", "C4"]
     refreshed = incremental.refresh_customer_sales(customer_sales(old_fact), new_fact, who)
     assert multiset(refreshed) == multiset(customer_sales(fact_sales(enrich_sales(stage_sales(raw)))))
+
+
+def test_rebuilding_all_layers_in_turn_equals_a_full_build(spark, scratch):
+    raw = golden_raw(spark, f"{scratch}/landing")
+    earlier = raw.where(F.col("_source_file").contains("sync_1"))
+    build_warehouse(earlier, f"{scratch}/wh", Calendar(as_of=AS_OF))
+    full = build_warehouse(raw, f"{scratch}/full", Calendar(as_of=AS_OF))
+    found = {}
+    for layer in ("staging", "intermediate", "marts", "reporting"):
+        found |= rebuild_layer(raw, f"{scratch}/wh", layer, Calendar(as_of=AS_OF)).tables
+    assert found.keys() == set(PUBLISHED_TABLES)
+    for (layer, name), table in found.items():
+        assert multiset(table) == multiset(full[name]), (layer, name)

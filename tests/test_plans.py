@@ -2,9 +2,13 @@
 cartesian products, the dedupe limit runs before its shuffle, and scans read
 only the columns they need."""
 
+import re
+
 import pytest
 
 from salesmart import jobs
+from salesmart.operators import reports
+from salesmart.sources.calendar import Calendar
 
 PLANNED = [
     jobs.daily_sales_summary,
@@ -43,10 +47,13 @@ def test_dedupe_limits_before_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_dimension_scan_prunes_columns(spark, sf_small):
-    text = plan_text(jobs.store_dimension(spark, sf_small))
-    # the dedupe needs the key and ordering columns, never more than the raw ones
-    assert "ReadSchema" in text
+def test_reports_read_only_the_columns_they_need(spark, sf_small, scratch):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    jobs.partitioned_fact(spark, sf_small, scratch)
+    fct = spark.read.parquet(f"{scratch}/fct_store_sales")
+    scan = re.search(r"ReadSchema: struct<([^>]*)>", plan_text(reports.monthly_store_sales(fct, Calendar())))
+    columns = {c.split(":")[0] for c in scan[1].split(",")}
+    assert columns == {"store_id", "transaction_id", "transaction_date", "quantity", "total_amount"}
 
 
 def test_calendar_join_is_a_range_filter(spark, sf_small):
@@ -56,10 +63,11 @@ def test_calendar_join_is_a_range_filter(spark, sf_small):
 
 def test_product_lines_are_summed_before_the_product_join(spark, sf_small):
     df = jobs.product_monthly_performance(spark, sf_small)
-    text = df._jdf.queryExecution().sparkPlan().toString()
-    join_at = text.index("Join")
-    # an aggregation over the fact sits below (after, in the tree text) the join
-    assert "HashAggregate" in text[join_at:]
+    tree = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(tree) if "Join Inner" in line)
+    below = [line for line in tree[join + 1 :] if "Aggregate" in line]
+    # One side sums quantities and amounts per product, the other lists the variants.
+    assert sum("sum(" in line for line in below) == 1 and len(below) == 2
 
 
 def test_reconciliation_on_sample_tables(spark, sf_small):
