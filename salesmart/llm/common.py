@@ -1,9 +1,7 @@
-"""Helpers shared by the corpus operators: stored intermediate tables, skewed
-joins, connected components and reading text out of Arrow batches."""
+"""Helpers shared by the corpus operators, most of them for text in Arrow batches."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -11,8 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.session import shared_dir
-
 #: Arrow batches sent to Python hold at most this much text, so that a run of
 #: very long documents does not fill a worker's memory.
 BATCH_BYTES = 8 << 20
@@ -29,54 +25,6 @@ def bounded_batches(spark: SparkSession) -> None:
         spark.conf.set(limit, str(BATCH_BYTES))
 
 
-class Workspace:
-    """A new folder below the cluster's shared folder for the intermediate
-    tables of one run.
-
-    Stored tables cut the lineage, are computed once and outlive lost
-    executors.
-    """
-
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark = spark
-        self.path = f"{shared_dir(spark).rstrip('/')}/salesmart-{job}-{uuid.uuid4().hex}"
-        self._written: set[str] = set()
-
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as Parquet and return it read back with its schema."""
-        target = f"{self.path}/{name}"
-        df.write.parquet(target)
-        self._written.add(name)
-        return self.spark.read.schema(df.schema).parquet(target)
-
-    def drop(self, name: str) -> None:
-        """Delete a table that this workspace has written."""
-        if name in self._written:
-            self._written.remove(name)
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-#: A group counts as heavy from this share of all rows on, so there are at
-#: most ``1 / HEAVY_SHARE`` heavy groups.
-HEAVY_SHARE = 1 / 2000
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
-    """Inner join of ``rows`` with one row per group, safe for huge groups.
-
-    ``groups`` has ``key`` once per group and the group's row count in
-    ``size``.  Heavy groups number at most 2,000 whatever the data, so they are
-    broadcast and their rows stay where they are; all others meet in an
-    ordinary join.  Both inputs are read twice and should be stored tables.
-    """
-    total = groups.agg(F.sum(size)).first()[0] or 0
-    heavy = groups.where(F.col(size) > max(total * HEAVY_SHARE, 1))
-    light = groups.where(F.col(size) <= max(total * HEAVY_SHARE, 1))
-    rest = rows.join(F.broadcast(heavy.select(key)), key, "left_anti")
-    return rest.join(light, key).unionByName(rows.join(F.broadcast(heavy), key))
-
-
 #: Tables of a few numbers per row are broadcast up to this many rows.
 SMALL_ROWS = 1_000_000
 
@@ -87,57 +35,6 @@ def small_broadcast(numbers: DataFrame) -> DataFrame:
     return F.broadcast(numbers) if numbers.count() <= SMALL_ROWS else numbers
 
 
-def connected_components(edges: DataFrame, work: Workspace, name: str = "components") -> DataFrame:
-    """Label every node of ``edges`` (``a``, ``b``: long) with the smallest node
-    of its component: columns ``node``, ``component``.
-
-    Alternates large-star and small-star steps, which link each node's larger,
-    then its smaller neighbours to the smallest one seen.  Edges never grow in
-    number.  A hub's neighbours are reduced with partial aggregates, and its
-    links stay where they are (see :func:`join_groups`), so no task gets them
-    all.  The steps end when the edges no longer change.
-    """
-
-    def joined_to_least(pairs: DataFrame, table: str) -> DataFrame:
-        least = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n"))
-        return join_groups(pairs, work.store(least, table), "a", "n")
-
-    current = work.store(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{name}-0"
-    )
-    step, before = 0, None
-    while True:
-        seen = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == before or not seen[0]:
-            break
-        before, step = seen, step + 1
-        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = joined_to_least(both, f"{name}-near-{step}").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = work.store(large.where("a <> b").distinct(), f"{name}-large-{step}")
-        small = joined_to_least(large, f"{name}-low-{step}")
-        small = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        after = work.store(small.where("a <> b").distinct(), f"{name}-{step}")
-        for done in (f"{name}-{step - 1}", f"{name}-near-{step}", f"{name}-large-{step}", f"{name}-low-{step}"):
-            work.drop(done)
-        current = after
-    nodes = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return nodes.unionByName(current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-
-
-def name_components(nodes: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
-    """``node``, ``copies`` and ``component_id``, the smallest ``first_id`` in the
-    node's component, for every row of ``nodes`` (``node``, ``first_id``, ``copies``).
-
-    ``labels`` are those of :func:`connected_components`; nodes without one are
-    components of their own.
-    """
-    known = nodes.join(labels, "node", "left").select("node", "first_id", "copies", F.coalesce("component", "node").alias("component"))
-    known = work.store(known, "labelled")
-    groups = known.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
-    groups = work.store(groups, "groups")
-    return work.store(join_groups(known, groups, "component", "members").select("node", "copies", "component_id"), "named")
-
-
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

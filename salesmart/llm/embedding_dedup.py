@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import Workspace, batch_of, connected_components, join_groups, name_components
+from salesmart.llm.common import batch_of
 from salesmart.llm.vectors import is_finite, matrix, whole_groups
+from salesmart.operators.components import connected_components, join_groups, name_components
+from salesmart.storage import Workspace
 
 #: Share of links with exactly the threshold's cosine that no table finds.
 MISSED = 0.02

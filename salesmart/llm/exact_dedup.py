@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import Workspace, join_groups
+from salesmart.operators.components import join_groups
+from salesmart.storage import Workspace
+
 
 INDEX_COLUMNS = "digest BINARY, keep_id BIGINT, copies BIGINT"
 

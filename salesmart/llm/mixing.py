@@ -15,7 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import WORD, Workspace, join_groups
+from salesmart.llm.common import WORD
+from salesmart.operators.components import join_groups
+from salesmart.storage import Workspace
 
 SEED = 17
 #: No source is taken more often than this.

@@ -19,16 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import (
-    Workspace,
-    batch_of,
-    bounded_batches,
-    connected_components,
-    join_groups,
-    name_components,
-    small_broadcast,
-    text_bytes,
-)
+from salesmart.llm.common import batch_of, bounded_batches, small_broadcast, text_bytes
+from salesmart.operators.components import connected_components, join_groups, name_components
+from salesmart.storage import Workspace
 
 HASH_SEED = 42
 #: Blocks that two close fingerprints certainly share.

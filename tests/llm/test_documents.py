@@ -12,7 +12,8 @@ import xxhash
 from helpers import MODEL, TEXTS, documents, no_documents
 
 from salesmart.llm import class_lm, exact_dedup, fingerprints, mixing, piece_codec, pieces, quality, secrets, simhash, token_counts
-from salesmart.llm.common import Workspace, connected_components
+from salesmart.operators.components import connected_components
+from salesmart.storage import Workspace
 
 PLAIN = [t or "" for t in TEXTS]
 WORDS = [re.findall(r"[^\x20\x09-\x0D]+", t) for t in PLAIN]
