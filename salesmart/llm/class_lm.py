@@ -6,11 +6,12 @@ of the word within its class.  Exchange clustering finds the classes: words move
 one at a time to the class that raises the likelihood of the corpus most.
 
 The clustering starts from a table of bounded size: the most frequent words one by
-one, all others in groups with equal endings.  Then every other word that occurs
-LEAST times moves on its own, by the classes of all its neighbours in the corpus.
-Each of these sweeps is one Spark job over a stored table of neighbours; tasks get
-nine bytes a word, its hash and its class.  Only words too rare to show a class
-keep that of their ending.  Word counts are exact for every word.
+one, all others in groups with equal endings.  The classes found there tell what came
+before a word.  Then every other word that occurs LEAST times moves on its own, by how often
+it follows each of these classes.  Those counts, and the classes of all words, are
+Spark tables; the driver and tasks hold the table of class pairs and a bounded number of
+frequent words, whatever the corpus.  Only words too rare to show a class keep that
+of their ending.  Word counts are exact for every word.
 """
 
 from __future__ import annotations
@@ -18,16 +19,17 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import batch_of, bounded_batches, text_bytes
+from salesmart.llm.common import bounded_batches, text_bytes
+from salesmart.operators.components import join_groups
 from salesmart.storage import Workspace
 
 #: One of so many folds of documents, and which one, is held out of training.
@@ -40,15 +42,17 @@ CARRIED_BYTES = 64
 FREQUENT, GROUPS = 1_536, 511
 ITEMS = FREQUENT + GROUPS + 1
 BOUNDARY = ITEMS - 1
-#: Words that occur so often in training texts are items of their own, from ITEMS on.
+#: Words that occur so often in training texts get a class of their own choice.
 LEAST = 5
 #: Classes of words; the boundary has one more of its own.
 CLASSES, SWEEPS = 60, 5
 SMOOTHING = 0.5
-#: Distinct words that a task counts before it passes them on.
-COUNTED_AT_ONCE = 400_000
-#: Words of text whose neighbours a task sorts at once, and words it moves at once.
-SORTED_AT_ONCE, MOVED_AT_ONCE = 2_000_000, 500
+#: Distinct words that a task counts before it passes them on, and words of text.
+COUNTED_AT_ONCE, READ_AT_ONCE = 400_000, 4_000_000
+#: Words that a task moves before it looks at the class pairs again.
+MOVED_AT_ONCE = 2_000
+#: A word's counts by class are kept as numbers: this many times the count, plus the class.
+BASE = 64
 
 
 def held_out(doc_id: Column) -> Column:
@@ -81,20 +85,14 @@ def count_words(rows: DataFrame) -> DataFrame:
 
 
 class _Items(dict):
-    """Items by word: its own for a frequent word and for one whose hash is in the
-    sorted ``hashes``, else that of its ending."""
+    """Items by word: its own for a frequent word, else that of its ending."""
 
-    def __init__(self, frequent: list[bytes], hashes: np.ndarray):
+    def __init__(self, frequent: list[bytes]):
         super().__init__(zip(frequent, range(FREQUENT), strict=False))
-        self.frequent, self.hashes = dict(self), hashes
+        self.frequent = dict(self)
 
     def __missing__(self, word: bytes) -> int:
         item = FREQUENT + crc32(word[-2:]) % GROUPS
-        if len(self.hashes):
-            key = np.uint64(xxhash.xxh64_intdigest(word, 42))
-            at = int(self.hashes.searchsorted(key))
-            if at < len(self.hashes) and self.hashes[at] == key:
-                item = ITEMS + at
         if len(self) > COUNTED_AT_ONCE:
             self.clear()
             self.update(self.frequent)
@@ -106,7 +104,7 @@ def count_pairs(rows: DataFrame, frequent: list[bytes]) -> np.ndarray:
     """How often item j follows item i in the training texts (ITEMS x ITEMS)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, total = _Items(frequent, np.empty(0, np.uint64)), np.zeros(ITEMS * ITEMS, np.int64)
+        items, total = _Items(frequent), np.zeros(ITEMS * ITEMS, np.int64)
         for batch in batches:
             found = [BOUNDARY]
             for text in text_bytes(batch.column(0)):
@@ -185,152 +183,157 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return own
 
 
-def list_neighbours(rows: DataFrame, frequent: list[bytes], hashes: np.ndarray) -> DataFrame:
-    """``item`` from ITEMS on and ``near``: its neighbours in the training texts, one
-    number for each, twice the neighbour's item and one more if it follows."""
-    fields = [("item", pa.int32()), ("near", pa.binary())]
+def _lists(rows: np.ndarray, count: int, values: np.ndarray) -> pa.ListArray:
+    """``count`` lists of ``values``, which are sorted by the list they belong to."""
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(count + 1)).astype(np.int32), pa.array(values, pa.int64()))
+
+
+def count_contexts(rows: DataFrame, frequent: list[bytes], own: np.ndarray) -> DataFrame:
+    """``word`` and ``near`` of every word that occurs LEAST times in the training texts
+    but the frequent ones: how often it follows each class of items (see BASE)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, found = _Items(frequent, hashes), [BOUNDARY]
-
-        def passed_on() -> pa.RecordBatch:
-            path = np.array(found, np.int64)
-            at = np.flatnonzero(path >= ITEMS)
-            at = at[np.argsort(path[at], kind="stable")]
-            item, first = np.unique(path[at], return_index=True)
-            near = np.stack([path[at - 1] * 2, path[at + 1] * 2 + 1], axis=1).astype(np.uint32)
-            ends = np.append(first, len(at)) * near.itemsize * 2
-            packed = pa.Array.from_buffers(pa.binary(), len(item), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(near)])
-            return batch_of({"item": pa.array(item, pa.int32()), "near": packed}, fields)
+        items, number, cells, read = _Items(frequent), {}, [], 0
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            if number:
+                cell, n = np.unique(np.concatenate(cells), return_counts=True)
+                near = _lists(cell // BASE, len(number), n * BASE + cell % BASE)
+                yield pa.RecordBatch.from_arrays([pa.array(list(number), pa.binary()), near], names=["word", "near"])
+            number.clear()
+            cells.clear()
 
         for batch in batches:
             for text in text_bytes(batch.column(0)):
-                found += map(items.__getitem__, text.lower().split())
-                found.append(BOUNDARY)
-                if len(found) > SORTED_AT_ONCE:
-                    yield passed_on()
-                    found = [BOUNDARY]
-        yield passed_on()
-
-    near = rows.where("not held_out").select("text").mapInArrow(run, "item int, near binary")
-    return near.groupBy("item").agg(F.collect_list("near").alias("near"))
-
+                words = text.lower().split()
+                path = np.fromiter(map(items.__getitem__, words), np.int64, len(words))
+                at = np.flatnonzero(path >= FREQUENT)
+                before = own[np.where(at > 0, path[at - 1], BOUNDARY)] if len(at) else at
+                cells.append(np.array([number.setdefault(words[i], len(number)) for i in at.tolist()], np.int64) * BASE + before)
+                read += len(words)
+                if len(number) > COUNTED_AT_ONCE or read > READ_AT_ONCE:
+                    yield from passed_on()
+                    read = 0
+        yield from passed_on()
 
-def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Items of a batch of neighbours; per neighbour the row, its item and whether it follows."""
-    parts = batch.column(1).flatten()
-    rows = pc.list_parent_indices(batch.column(1)).to_numpy()
-    near = np.frombuffer(b"".join(parts.to_pylist()), np.uint32)
-    return batch.column(0).to_numpy(), np.repeat(rows, pc.binary_length(parts).to_numpy() // near.itemsize), near >> 1, near & 1
+    def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, counts = None, np.zeros(BASE, np.int64)  # of the word that the next batch may go on with
 
+        def kept(words: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+            often = np.flatnonzero(counts.sum(axis=1) >= LEAST)
+            row, label = np.nonzero(counts[often])
+            near = _lists(row, len(often), counts[often][row, label] * BASE + label)
+            return pa.RecordBatch.from_arrays([pa.array([words[i] for i in often.tolist()], pa.binary()), near], names=["word", "near"])
 
-def count_classes(neighbours: DataFrame, own: np.ndarray) -> np.ndarray:
-    """How often class j follows class i where a word of ``neighbours`` is one of the two."""
+        for batch in batches:
+            words, near = batch.column(0).to_pylist(), batch.column(1)
+            new = np.fromiter((a != b for a, b in pairwise([last, *words])), bool, len(words))
+            row, codes = np.cumsum(new)[pc.list_parent_indices(near).to_numpy()], near.flatten().to_numpy()
+            size = (int(new.sum()) + 1) * BASE
+            found = np.bincount(row * BASE + codes % BASE, codes // BASE, size).astype(np.int64).reshape(-1, BASE)
+            found[0] += counts
+            names = [last, *(words[i] for i in np.flatnonzero(new).tolist())]
+            yield kept(names[:-1], found[:-1])
+            last, counts = names[-1], found[-1]
+        yield kept([last], counts[None])
+
+    schema = "word binary, near array<long>"
+    found = rows.where("not held_out").select("text").mapInArrow(run, schema)
+    return found.repartition("word").sortWithinPartitions("word").mapInArrow(together, schema)
+
+
+def _unpacked(near: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, class and count of all numbers in a batch of ``near``."""
+    codes = near.flatten().to_numpy()
+    return pc.list_parent_indices(near).to_numpy(), codes % BASE, codes // BASE
+
+
+def count_classes(contexts: DataFrame) -> np.ndarray:
+    """How often the words of ``contexts``, by their ``class``, follow each class."""
     count = CLASSES + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(count * count, np.int64)
+        total = np.zeros(count * count)
         for batch in batches:
-            item, row, near, follows = _unpacked(batch)
-            this, other = own[item[row]].astype(np.int64), own[near]
-            cells = np.where(follows, this * count + other, other * np.int64(count) + this)
-            # A pair of two such words is listed with both and counts with the first.
-            total += np.bincount(cells[(follows > 0) | (near < ITEMS)], minlength=count * count)
-        yield pa.RecordBatch.from_pydict({"cell": pa.array(range(count * count), pa.int32()), "n": total})
+            row, before, n = _unpacked(batch.column(0))
+            total += np.bincount(before * count + batch.column(1).to_numpy()[row], n, count * count)
+        yield pa.RecordBatch.from_pydict({"cell": pa.array(range(count * count), pa.int32()), "n": total.astype(np.int64)})
 
     table = np.zeros(count * count)
-    for cell, n in neighbours.mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n")).collect():
+    for cell, n in contexts.select("near", "class").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n")).collect():
         table[cell] = n
     return table.reshape(count, count)
 
 
 def likelihood(table: np.ndarray) -> float:
-    """Log-likelihood of the corpus by its class pairs, but for a part that no move changes."""
-    return float(_xlogx(table).sum() - _xlogx(table.sum(axis=0)).sum() - _xlogx(table.sum(axis=1)).sum())
+    """Log-likelihood of the corpus by its class pairs (class before x class), but for
+    a part that no move of a word changes."""
+    return float(_xlogx(table).sum() - _xlogx(table.sum(axis=0)).sum())
 
 
-def gains(table: np.ndarray, old: np.ndarray, left: np.ndarray, right: np.ndarray, itself: np.ndarray) -> np.ndarray:
+def gains(table: np.ndarray, old: np.ndarray, row: np.ndarray, before: np.ndarray, n: np.ndarray) -> np.ndarray:
     """What the likelihood gains when a word that has left class ``old`` joins each
-    class (words x classes).  ``left`` and ``right`` count the classes before and
-    after each word, ``itself`` the pairs of the word with itself."""
-    every = np.arange(len(old))
-
-    def cells_gain(table: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        word, near = np.nonzero(left)
-        n, own, cells = left[word, near], old[word], table[near]
-        cells[np.arange(len(word)), own] -= n
-        same = np.flatnonzero(near == own)
-        cells[same] -= right[word[same]]
-        cells[same, own[same]] -= itself[word[same]]
-        first = np.flatnonzero(np.diff(word, prepend=-1))
-        out = np.zeros(left.shape)
-        out[word[first]] = np.add.reduceat(_xlogx(cells + n[:, None]) - _xlogx(cells), first)
-        return out
-
-    gain = cells_gain(table, left, right) + cells_gain(table.T, right, left)
-    before, after = left.sum(axis=1) + itself, right.sum(axis=1) + itself
-    cell, rows, columns = (np.tile(x, (len(old), 1)) for x in (table.diagonal(), table.sum(axis=1), table.sum(axis=0)))
-    cell[every, old] -= left[every, old] + right[every, old] + itself
-    rows[every, old] -= after
-    columns[every, old] -= before
-    gain += _xlogx(cell + left + right + itself[:, None]) + _xlogx(cell) - _xlogx(cell + left) - _xlogx(cell + right)
-    return gain - _xlogx(rows + after[:, None]) + _xlogx(rows) - _xlogx(columns + before[:, None]) + _xlogx(columns)
-
-
-def sweep(neighbours: DataFrame, own: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Classes of all items after each word of ``neighbours`` has joined its best class.
+    class (words x classes).  Word ``row`` follows class ``before`` ``n`` times."""
+    cells = table[before]
+    cells[np.arange(len(row)), old[row]] -= n
+    gain = np.add.reduceat(_xlogx(cells + n[:, None]) - _xlogx(cells), np.flatnonzero(np.diff(row, prepend=-1)))
+    total = np.bincount(row, n)
+    sizes = np.tile(table.sum(axis=0), (len(old), 1))
+    sizes[np.arange(len(old)), old] -= total
+    return gain - _xlogx(sizes + total[:, None]) + _xlogx(sizes)
+
+
+def sweep(contexts: DataFrame, start: np.ndarray) -> DataFrame:
+    """``contexts`` after each word has joined its best class.
 
     A task keeps its copy of the class pairs ``start`` up to date with its own moves.
     """
-    count = CLASSES + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, label = start.copy(), np.eye(count)
+        table = start.copy()
         for batch in batches:
-            item, row, near, follows = _unpacked(batch)
-            alike = near == item[row]
-            itself = np.bincount(row[alike & (follows > 0)], minlength=len(item)).astype(float)
-            keys = (row * 2 + follows) * count + own[near]
-            sides = np.bincount(keys[~alike], minlength=len(item) * 2 * count).reshape(-1, 2, count).astype(float)
-            new = own[item]
-            for i in range(0, len(item), MOVED_AT_ONCE):
-                part = slice(i, i + MOVED_AT_ONCE)
-                old, left, right = own[item[part]], sides[part, 0], sides[part, 1]
-                new[part] = gains(table, old, left, right, itself[part])[:, :CLASSES].argmax(axis=1)
-                moved = label[new[part]] - label[old]
-                table += left.T @ moved + moved.T @ right + np.diag(itself[part] @ moved)
-            yield pa.RecordBatch.from_pydict({"item": pa.array(item, pa.int32()), "class": pa.array(new, pa.int32())})
-
-    moved = neighbours.mapInArrow(run, "item int, class int").toArrow()
-    out = own.copy()
-    out[moved["item"].to_numpy()] = moved["class"].to_numpy()
-    return out
-
-
-def cluster_words(neighbours: DataFrame, own: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of all items and the class pairs, from those given, after up to SWEEPS
-    sweeps; ends when a sweep no longer raises the likelihood."""
-    others = table - count_classes(neighbours, own)
-    for _ in range(SWEEPS):
-        new = sweep(neighbours, own, table)
-        found = others + count_classes(neighbours, new)
+            row, before, n = _unpacked(batch.column(1))
+            new = batch.column(2).to_numpy().copy()
+            for i in range(0, len(new), MOVED_AT_ONCE):
+                old = new[i : i + MOVED_AT_ONCE].copy()
+                own = slice(*np.searchsorted(row, [i, i + len(old)]))
+                word, near, times = row[own] - i, before[own], n[own]
+                best = gains(table, old, word, near, times)[:, :CLASSES].argmax(axis=1)
+                np.subtract.at(table, (near, old[word]), times)
+                np.add.at(table, (near, best[word]), times)
+                new[i : i + MOVED_AT_ONCE] = best
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(new, pa.int32())], names=["word", "near", "class"])
+
+    return contexts.mapInArrow(run, "word binary, near array<long>, class int")
+
+
+def cluster_words(contexts: DataFrame, table: np.ndarray, work: Workspace) -> tuple[DataFrame, np.ndarray]:
+    """``contexts`` with the best classes found, and the class pairs, from those given,
+    after up to SWEEPS sweeps; ends when a sweep no longer raises the likelihood."""
+    others = table - count_classes(contexts)
+    for number in range(SWEEPS):
+        moved = work.store(sweep(contexts, table), f"sweep-{number}")
+        found = others + count_classes(moved)
         if likelihood(found) <= likelihood(table):
             break
-        own, table = new, found
-    return own, table
+        contexts, table = moved, found
+    return contexts, table
 
 
 @dataclass
 class Model:
-    """Everything a task needs to score texts but the counts of rarer words."""
+    """What tasks need to score texts: a bounded number of frequent words, and the
+    ``lexicon``, a table of all words with their counts and classes, for the rest."""
 
+    lexicon: DataFrame
     carried: dict[bytes, int]
     carried_log: np.ndarray
     carried_known: np.ndarray
+    #: Classes that tell what comes after the carried words, and their own.
+    carried_before: np.ndarray
     carried_own: np.ndarray
-    #: Sorted hashes of the words that are items from ITEMS on, and every item's class.
-    hashes: np.ndarray
-    own: np.ndarray
+    #: The class that each item has as what came before.
+    items: np.ndarray
     #: log10 of each class after each class, and less the size of the word's class.
     steps: np.ndarray
 
@@ -348,76 +351,85 @@ def most_frequent(words: DataFrame) -> DataFrame:
         if found > CARRIED:
             break
         least = level
-    return short.where(F.col("level") >= least).select("word", "n", "n_all")
+    return short.where(F.col("level") >= least).drop("level")
 
 
 def fit(rows: DataFrame, words: DataFrame, work: Workspace) -> Model:
     """Learn classes and their probabilities from the training rows."""
     top = most_frequent(words).toArrow().to_pandas().sort_values(["n_all", "word"], ascending=[False, True])
-    names, n = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.float64)
-    frequent = names[:FREQUENT]
+    frequent = [bytes(w) for w in top["word"][:FREQUENT]]
     pairs = count_pairs(rows, frequent)
     own = exchange(pairs)
     member = np.eye(CLASSES + 1)[own]
     table = member.T @ pairs @ member
 
-    ending = F.crc32(F.substring("word", -2, 2)) % GROUPS
-    single = words.where(F.col("n") >= LEAST).select(F.xxhash64("word").alias("hash"), ending.cast("int").alias("ending")).toArrow()
-    hashes, first = np.unique(single["hash"].to_numpy().view(np.uint64), return_index=True)
-    own = np.concatenate([own, own[FREQUENT + single["ending"].to_numpy()[first]]]).astype(np.uint8)
-    neighbours = work.store(list_neighbours(rows, frequent, hashes), "neighbours")
-    own, table = cluster_words(neighbours, own, table)
-    work.drop("neighbours")
+    endings = F.lit(own[FREQUENT:BOUNDARY].tolist())
+    ending = F.element_at(endings, (F.crc32(F.substring("word", -2, 2)) % GROUPS + 1).cast("int")).cast("int")
+    contexts = work.store(count_contexts(rows, frequent, own).withColumn("class", ending), "contexts")
+    contexts, table = cluster_words(contexts, table, work)
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, total = _Items(frequent, hashes), np.zeros(CLASSES + 1, np.int64)
-        for batch in batches:
-            held = np.fromiter(map(items.__getitem__, batch.column(0).to_pylist()), np.int64, batch.num_rows)
-            total += np.bincount(own[held], minlength=CLASSES + 1)
-        yield pa.RecordBatch.from_pydict({"class": pa.array(range(CLASSES + 1), pa.int32()), "n": total})
+    spark = words.sparkSession
+    placed = spark.createDataFrame([(w, int(c)) for w, c in zip(frequent, own, strict=False)], "word binary, class int")
+    placed = contexts.select("word", "class").unionByName(placed)
+    lexicon = words.join(placed, "word", "left").select("word", "n", "n_all", F.coalesce("class", ending).alias("class"))
+    lexicon = work.store(lexicon, "lexicon")
 
-    kinds = words.where("n > 0").select("word").mapInArrow(distinct, "class int, n long").groupBy("class").agg(F.sum("n")).collect()
     size = np.zeros(CLASSES + 1)
-    for label, found in kinds:
+    for label, found in lexicon.where("n > 0").groupBy("class").count().collect():
         size[label] = found
     steps = np.log10((table + SMOOTHING) / (table.sum(axis=1, keepdims=True) + SMOOTHING * (CLASSES + 1)))
     steps[:, :CLASSES] -= np.log10(table.sum(axis=0) + size + 1)[:CLASSES]
-    items = _Items(frequent, hashes)
-    carried_own = own[np.fromiter(map(items.__getitem__, names), np.int64, len(names))]
-    return Model({w: i for i, w in enumerate(names)}, np.log10(n + 1), n > 0, carried_own, hashes, own, steps)
+
+    carried = most_frequent(lexicon).toArrow()
+    names, n = carried["word"].to_pylist(), carried["n"].to_numpy().astype(float)
+    before = own[np.fromiter(map(_Items(frequent).__getitem__, names), np.int64, len(names))]
+    return Model(lexicon, {w: i for i, w in enumerate(names)}, np.log10(n + 1), n > 0, before, carried["class"].to_numpy(), own, steps)
 
 
 def score_texts(rows: DataFrame, model: Model) -> DataFrame:
-    """Per row the sums over its words that tasks can work out alone, and its words
-    that they do not know the counts of (``rare``)."""
+    """Per row the sums over its words that tasks can work out alone, and its other
+    words (``rare``), each with the class ``before`` it."""
+    number, log, known = model.carried, model.carried_log, model.carried_known
+    befores, classes, items_own, steps = model.carried_before, model.carried_own, model.items, model.steps
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, number = _Items([], model.hashes), model.carried
         for batch in batches:
-            out: dict[str, list] = {c: [] for c in ("n_words", "known", "log_counts", "steps", "rare")}
+            out: dict[str, list] = {c: [] for c in ("n_words", "known", "log_counts", "steps", "rare", "before")}
             for text in text_bytes(batch.column("text")):
                 words = text.lower().split()
                 found = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words))
-                missing = np.flatnonzero(found < 0)
-                rare = [words[i] for i in missing.tolist()]
-                held = found[found >= 0]
-                path = np.full(len(words) + 2, model.own[BOUNDARY])
-                path[1:-1][found >= 0] = model.carried_own[held]
-                path[1:-1][missing] = model.own[np.fromiter(map(items.__getitem__, rare), np.int64, len(rare))]
+                held, missing = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+                rare, at = [words[i] for i in missing.tolist()], found[held]
+                before = np.full(len(words) + 1, CLASSES)  # the boundary's class comes before the first word
+                before[1:][held] = befores[at]
+                before[1:][missing] = items_own[[FREQUENT + crc32(w[-2:]) % GROUPS for w in rare]] if rare else 0
                 out["n_words"].append(len(words))
-                out["known"].append(int(model.carried_known[held].sum()))
-                out["log_counts"].append(float(model.carried_log[held].sum()))
-                out["steps"].append(float(model.steps[path[:-1], path[1:]].sum()))
+                out["known"].append(int(known[at].sum()))
+                out["log_counts"].append(float(log[at].sum()))
+                out["steps"].append(float(steps[before[held], classes[at]].sum() + steps[before[-1], CLASSES]))
                 out["rare"].append(rare)
-            arrays = [pa.array(out["n_words"], pa.int64()), pa.array(out["known"], pa.int64())]
-            arrays += [pa.array(out[c], pa.float64()) for c in ("log_counts", "steps")] + [pa.array(out["rare"], pa.list_(pa.binary()))]
+                out["before"].append(before[missing])
+            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int32())]
             kept = ["row_id", "doc_id", "held_out"]
+            arrays = [pa.array(v, t) for v, t in zip(out.values(), types, strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *arrays], names=[*kept, *out])
 
-    schema = "row_id long, doc_id long, held_out boolean, n_words long, known long, log_counts double, steps double, rare array<binary>"
+    schema = "row_id long, doc_id long, held_out boolean, n_words long, known long, log_counts double, steps double, rare array<binary>, before array<int>"
     return rows.select(F.monotonically_increasing_id().alias("row_id"), "*").mapInArrow(run, schema)
 
 
+def score_rare_words(scored: DataFrame, model: Model) -> DataFrame:
+    """``row_id`` with the sums over the words that tasks did not know."""
+    rare = scored.select("row_id", F.explode(F.arrays_zip("rare", "before")).alias("r"))
+    rare = rare.select("row_id", F.col("r.rare").alias("word"), F.col("r.before").alias("before"))
+    found = join_groups(rare, model.lexicon, "word", "n_all")
+    cells = [(i, j, float(step)) for (i, j), step in np.ndenumerate(model.steps)]  # at most (CLASSES + 1)^2 rows
+    steps = F.broadcast(scored.sparkSession.createDataFrame(cells, "before int, class int, step double"))
+    return found.join(steps, ["before", "class"]).groupBy("row_id").agg(
+        F.count_if(F.col("n") > 0).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"), F.sum("step").alias("rare_steps")
+    )
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of every row's whole text: ``score`` by the class model and
     ``base_score`` by single words, with ``doc_id``, ``held_out``, ``n_tokens``,
@@ -437,17 +449,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = rows.where("not held_out").count()
     tokens, kinds = found + texts, distinct + (texts > 0)
 
-    scored = work.store(score_texts(rows, fit(rows, words, work)), "scored")
-    rare = scored.select("row_id", F.explode("rare").alias("word")).join(words.where("n > 0").select("word", "n"), "word")
-    rare = rare.groupBy("row_id").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"))
-    every = F.col("log_counts") + F.coalesce("rare_log", F.lit(0.0))
+    model = fit(rows, words, work)
+    scored = work.store(score_texts(rows, model), "scored")
+    rare = score_rare_words(scored, model)
+    none = F.lit(0.0)
+    every = F.col("log_counts") + F.coalesce("rare_log", none)
     n_tokens = F.col("n_words") + 1
-    return scored.drop("rare").join(rare, "row_id", "left").select(
+    return scored.drop("rare", "before").join(rare, "row_id", "left").select(
         "doc_id",
         "held_out",
         n_tokens.alias("n_tokens"),
         (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(texts > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (every + float(np.log10(texts + 1)) - n_tokens * float(np.log10(tokens + kinds + 1))).alias("base_score"),
-        (every + F.col("steps")).alias("score"),
+        (every + F.col("steps") + F.coalesce("rare_steps", none)).alias("score"),
     )

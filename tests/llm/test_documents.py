@@ -234,19 +234,46 @@ def test_exchange_finds_alternating_classes():
 
 def test_gains_are_those_of_the_likelihood():
     """Every gain is the likelihood with the word in that class, less one constant."""
-    pairs = np.random.default_rng(5).integers(0, 9, (12, 12)).astype(float)
+    follows = np.random.default_rng(5).integers(0, 9, (4, 12)).astype(float)  # class before x word
     own = np.arange(12) % 4
+    table = follows @ np.eye(4)[own]
+    before = [np.flatnonzero(follows[:, w]) for w in range(12)]
+    rows = np.repeat(np.arange(12), [len(b) for b in before])
+    before = np.concatenate(before)
+    found = class_lm.gains(table, own, rows, before, follows[before, rows])
     for word in range(12):
-        others = np.arange(12) != word
-        left, right = (np.bincount(own[others], n[others], 4)[None] for n in (pairs[:, word], pairs[word]))
-        member = np.eye(4)
-        table = member[own].T @ pairs @ member[own]
-        found = class_lm.gains(table, own[[word]], left, right, pairs[word, [word]])[0]
-        whole = []
-        for c in range(4):
-            m = member[np.where(others, own, c)]
-            whole.append(class_lm.likelihood(m.T @ pairs @ m))
-        assert found - found[0] == pytest.approx(np.array(whole) - whole[0])
+        whole = [class_lm.likelihood(follows @ np.eye(4)[np.where(np.arange(12) == word, c, own)]) for c in range(4)]
+        assert found[word] - found[word, 0] == pytest.approx(np.array(whole) - whole[0])
+
+
+def test_scores_follow_from_counts_and_classes(spark, monkeypatch):
+    """With few carried words and many others, so that every way of looking words up is taken."""
+    monkeypatch.setattr(class_lm, "CARRIED", 60)
+    models, fit = [], class_lm.fit
+    monkeypatch.setattr(class_lm, "fit", lambda *args: models.append(fit(*args)) or models[0])
+    rng = np.random.default_rng(7)
+    texts = [" ".join(f"{'pq'[i % 2]}{x}" for x in rng.integers(1500, size=700)) for i in range(60)] + PLAIN
+    found = by_id(class_lm.score_documents(documents(spark, texts)))
+    lexicon = {bytes(r.word): (r.n, r["class"]) for r in models[0].lexicon.collect()}
+    every = [t.encode().lower().split() for t in [*texts, texts[-1]]]
+    ids = [*range(len(texts)), len(texts) - 1]
+    usual = Counter(w for t in every for w in t)
+    frequent = {w: i for i, w in enumerate(sorted(models[0].carried, key=lambda w: (-usual[w], w)))}
+
+    def steps_of(words):
+        before = [class_lm.CLASSES] + [int(models[0].items[frequent.get(w, class_lm.FREQUENT + crc32(w[-2:]) % class_lm.GROUPS)]) for w in words]
+        return list(zip(before, [lexicon[w][1] for w in words] + [class_lm.CLASSES], strict=True))
+
+    table = np.zeros((class_lm.CLASSES + 1,) * 2)
+    for i, words in zip(ids, every, strict=True):
+        for cell in steps_of(words) if crc32(str(i).encode()) % 7 != 2 else ():
+            table[cell] += 1
+    chance = np.log10((table + 0.5) / (table.sum(axis=1, keepdims=True) + 0.5 * (class_lm.CLASSES + 1)))
+    sizes = np.bincount([c for n, c in lexicon.values() if n], minlength=class_lm.CLASSES + 1) + table.sum(axis=0) + 1
+    assert any(n >= class_lm.LEAST and w not in frequent for w, (n, _) in lexicon.items())
+    for i, words in zip(ids, every, strict=True):
+        emitted = sum(np.log10((lexicon[w][0] + 1) / sizes[lexicon[w][1]]) for w in words)
+        assert found[i].score == pytest.approx(emitted + sum(chance[cell] for cell in steps_of(words)))
 
 
 def test_words_of_one_ending_get_classes_of_their_own(spark):
