@@ -62,18 +62,17 @@ def format_conversations(turns: DataFrame, attachment_tokens: Mapping[str, int]
         return F.struct(F.col("turn"), _kind(part).alias("type"), part["ref"].alias("ref"), tokens.cast("long").alias("tokens"))
 
     if "parts" in turns.columns:
-        parts = F.filter(F.coalesce(F.col("parts").cast(PARTS), F.array().cast(PARTS)), lambda p: p.isNotNull())
-        written = F.transform(
-            parts,
-            lambda p: F.when(_kind(p) == "text", escape(F.coalesce(p["text"], F.lit("")))).otherwise(
-                F.concat(F.lit("<|"), _kind(p), F.lit("|>"))
-            ),
-        )
-        content = F.array_join(written, "")
-        attached = F.transform(F.filter(parts, lambda p: _kind(p) != "text"), attachment)
-    else:
-        content = escape(F.coalesce(F.col("text").cast("string"), F.lit("")))
-        attached = F.array().cast("array<struct<turn:bigint,type:string,ref:string,tokens:bigint>>")
+        given = F.coalesce(F.col("parts").cast(PARTS), F.array().cast(PARTS))
+    else:  # a plain text is one part
+        given = F.array(F.struct(F.lit("text"), F.col("text").cast("string"), F.lit(None), F.lit(None))).cast(PARTS)
+    parts = F.filter(given, lambda p: p.isNotNull())
+
+    def visit(part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), _kind(part), F.lit("|>"))
+        return F.when(_kind(part) == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
+
+    content = F.array_join(F.transform(parts, visit), "")
+    attached = F.transform(F.filter(parts, lambda p: _kind(p) != "text"), attachment)
 
     row = F.struct(
         F.col("turn").cast("long").alias("turn"),

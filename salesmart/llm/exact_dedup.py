@@ -8,7 +8,9 @@ anti-join that reads the index in place, and the rest is appended.
 from __future__ import annotations
 
 import uuid
+from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,23 +19,38 @@ from salesmart.storage import Workspace
 
 
 INDEX_COLUMNS = "digest BINARY, keep_id BIGINT, copies BIGINT"
+#: A bucket is read and written by one task: texts that it should hold at most, and
+#: the fewest buckets of an index.
+BUCKET_TEXTS, LEAST_BUCKETS = 4_000_000, 64
 
 
 class DigestIndex:
     """Digests of all texts kept so far, with the document that stays for each.
 
-    ``path`` may hold an index written earlier with the same number of buckets;
-    a new or empty folder starts an empty one.
+    ``path`` may hold an index written earlier; a new or empty folder starts an empty
+    one.  The number of buckets is chosen once, from the ``texts`` that the index is
+    expected to hold, and kept beside it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path, buckets
+    def __init__(self, spark: SparkSession, path: str, texts: int = 0):
+        self.spark, self.path = spark, path
+        try:
+            self.buckets = spark.read.schema("buckets int").parquet(f"{path}/layout").first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            self.buckets = max(LEAST_BUCKETS, ceil(texts / BUCKET_TEXTS))
+            spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.parquet(f"{path}/layout")
         self.table = f"digest_index_{uuid.uuid4().hex}"
         spark.sql(
             f"CREATE TABLE {self.table} ({INDEX_COLUMNS}) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}/digests'"
         )
 
+    def close(self) -> None:
+        """Take the index out of the session's catalogue; its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
@@ -43,7 +60,7 @@ class DigestIndex:
         new = texts.join(self.read().select("digest").hint("merge"), "digest", "left_anti")
         new = new.select("digest", "keep_id", "copies").repartition(self.buckets, "digest")
         new.write.format("parquet").mode("append").bucketBy(self.buckets, "digest").sortBy("digest").option(
-            "path", self.path
+            "path", f"{self.path}/digests"
         ).saveAsTable(self.table)
 
 
@@ -76,3 +93,12 @@ def deduplicate(docs: DataFrame, index: DigestIndex, work: Workspace) -> DataFra
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def deduplicate_anew(docs: DataFrame, job: str) -> DataFrame:
+    """:func:`deduplicate` against a new index that only this run uses."""
+    work = Workspace(docs.sparkSession, job)
+    index = DigestIndex(docs.sparkSession, f"{work.path}/index", docs.count())
+    decided = deduplicate(docs, index, work)  # reads stored tables only
+    index.close()
+    return decided

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.class_lm import score_documents
 from salesmart.llm.embedding_dedup import near_duplicate_vectors
-from salesmart.llm.exact_dedup import DigestIndex, deduplicate
+from salesmart.llm.exact_dedup import deduplicate_anew
 from salesmart.llm.infilling import fill_in_middle, original_text
 from salesmart.llm.mixing import mix
 from salesmart.llm.piece_codec import encode_documents
@@ -19,7 +19,6 @@ from salesmart.llm.secrets import find_secrets
 from salesmart.llm.simhash import near_duplicates
 from salesmart.llm.token_counts import count_tokens
 from salesmart.sources.tables import read_table
-from salesmart.storage import Workspace
 
 #: Shingle length in words and greatest distance in bits of SimHash near-duplicates.
 SIMHASH_WIDTH, SIMHASH_DISTANCE = 4, 4
@@ -46,8 +45,7 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, from a new index."""
-    work = Workspace(spark, "exact-dedup")
-    return deduplicate(_documents(spark, sf_dir), DigestIndex(spark, f"{work.path}/index"), work)
+    return deduplicate_anew(_documents(spark, sf_dir), "exact-dedup")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ made of those blocks.  No pair within the distance is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from salesmart.llm.common import batch_of, bounded_batches, small_broadcast, text_bytes
 from salesmart.operators.components import connected_components, join_groups, name_components
@@ -51,16 +52,19 @@ def simhash(text: bytes, width: int) -> int:
     return int(np.packbits(majority, bitorder="little").view("<i8")[0])
 
 
-def fingerprint_documents(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint as a signed long) of every row."""
+def fingerprint_documents(docs: DataFrame, width: int, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``fp`` (the fingerprint as a signed long) and the columns named in
+    ``keep`` of every row."""
     bounded_batches(docs.sparkSession)
-    fields = [("doc_id", pa.int64()), ("fp", pa.int64())]
+    docs = docs.select(F.col("text").cast("string"), F.col("doc_id").cast("long"), *keep)
+    schema = StructType([StructField("fp", LongType()), *docs.schema.fields[1:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch_of({"doc_id": batch.column(0), "fp": [simhash(t, width) for t in text_bytes(batch.column(1))]}, fields)
+            prints = pa.array([simhash(t, width) for t in text_bytes(batch.column(0))], pa.int64())
+            yield pa.RecordBatch.from_arrays([prints, *batch.columns[1:]], names=schema.names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fp long")
+    return docs.mapInArrow(run, schema)
 
 
 def block_masks(distance: int) -> list[int]:
@@ -132,9 +136,10 @@ def close_links(prints: DataFrame, distance: int, work: Workspace) -> DataFrame:
     return pairs.unionByName(dealt.mapInArrow(run, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, width: int, distance: int) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int, distance: int, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of
-    every row: the smallest doc_id that links lead to, its own included.
+    every row: the smallest doc_id that links lead to, its own included; and the
+    columns named in ``keep``.
 
     Null texts count as empty.  Texts without words share fingerprint 0 and are
     linked like any others.  Rows without a doc_id are linked too but never
@@ -142,10 +147,10 @@ def near_duplicates(docs: DataFrame, width: int, distance: int) -> DataFrame:
     table gives an empty result; other columns are ignored.
     """
     work = Workspace(docs.sparkSession, "simhash")
-    rows = work.store(fingerprint_documents(docs, width), "fingerprints")
+    rows = work.store(fingerprint_documents(docs, width, keep), "fingerprints")
     prints = work.store(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct")
     labels = connected_components(close_links(prints, distance, work), work)
     named = name_components(prints.withColumnRenamed("fp", "node"), labels, work).withColumnRenamed("node", "fp")
     return join_groups(rows, named, "fp", "copies").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", *keep
     )

@@ -25,7 +25,7 @@ def by_id(df):
 
 def deduplicated(spark, docs, index=None):
     work = Workspace(spark, "test")
-    return exact_dedup.deduplicate(docs, index or exact_dedup.DigestIndex(spark, f"{work.path}/index", 4), work)
+    return exact_dedup.deduplicate(docs, index or exact_dedup.DigestIndex(spark, f"{work.path}/index"), work)
 
 
 def labels(spark):
@@ -68,12 +68,14 @@ def test_exact_dedup_keeps_the_largest_id(spark):
 
 
 def test_exact_dedup_knows_texts_of_earlier_loads(spark):
-    index = exact_dedup.DigestIndex(spark, f"{Workspace(spark, 'test').path}/index", 4)
+    index = exact_dedup.DigestIndex(spark, f"{Workspace(spark, 'test').path}/index", 70 * exact_dedup.BUCKET_TEXTS)
     deduplicated(spark, spark.createDataFrame([(5, "a"), (6, "b")], "doc_id long, text string"), index).collect()
     later = by_id(deduplicated(spark, spark.createDataFrame([(7, "a"), (8, "c")], "doc_id long, text string"), index))
     assert (later[7].keep_id, later[7].kept, later[8].kept) == (5, False, True)
-    reopened = exact_dedup.DigestIndex(spark, index.path, 4)
-    assert reopened.read().count() == 3
+    reopened = exact_dedup.DigestIndex(spark, index.path)
+    assert reopened.read().count() == 3 and reopened.buckets == 70
+    reopened.close()
+    assert not spark.catalog.tableExists(reopened.table)
 
 
 def test_simhash_matches_all_pairs(spark):
