@@ -8,12 +8,12 @@ written as Parquet, and all but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import queries
 from salesmart.llm.common import fresh_name
-from salesmart.llm.exact_dedup import DigestIndex, deduplicate
+from salesmart.llm.exact_dedup import deduplicate_anew
 from salesmart.llm.mixing import mix
 from salesmart.llm.piece_codec import encode_documents
 from salesmart.llm.quality import THRESHOLD, fit, with_scores
@@ -30,23 +30,33 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return with_scores(docs, vectors, network, score).where(F.col(score) >= THRESHOLD).select(*docs.columns)
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text: the one with the largest doc_id, and one row
     of it if it is repeated.  Null and empty texts are one text."""
-    work = Workspace(spark, "exact-copies")
-    kept = deduplicate(docs, DigestIndex(spark, f"{work.path}/index"), work).where("kept")
+    kept = deduplicate_anew(docs, "exact-copies").where("kept")
     kept = kept.select(F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest"))
     digest = fresh_name(docs, "digest")
-    rows = docs.withColumn(digest, F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)))
+    rows = docs.withColumn(digest, _digest())
     same = rows[digest].eqNullSafe(kept.kept_digest) & rows.doc_id.eqNullSafe(kept.kept_id)
     return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", digest]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-copies.
-    Rows without a doc_id stay."""
-    groups = near_duplicates(docs, queries.SIMHASH_WIDTH, queries.SIMHASH_DISTANCE)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-copies: the one with the smallest doc_id,
+    and the text with the smallest digest if several have it.  Different
+    texts with one doc_id are documents of their own.  Null and empty texts are
+    near-copies of each other.  Rows without a doc_id stay."""
+    digest = fresh_name(docs, "digest")
+    groups = near_duplicates(docs.withColumn(digest, _digest()), queries.SIMHASH_WIDTH, queries.SIMHASH_DISTANCE, [digest])
+    kept = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id"), F.col("component_id"))
+    kept = kept.agg(F.min(digest).alias("kept_digest"))
+    rows = docs.withColumn(digest, _digest())
+    stay = rows.where("doc_id is not null").join(kept, (rows.doc_id == kept.kept_id) & (rows[digest] == kept.kept_digest), "left_semi")
+    return stay.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +70,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add token ids, their number and whether they give the text back."""
+    """Add token ids, their number and whether they give the text back.  Null counts
+    as empty, and an empty text has no tokens."""
     return encode_documents(docs, queries.model_path(), keep=True)
 
 
