@@ -3,16 +3,17 @@ stored violating rows of each check.
 
 The catalogue is configuration (a few dozen rows) and is read on the driver
 to build the plan.  Checks that test single rows are folded into one
-aggregation per table, so the fact is scanned once for all of them; checks
-that group or join get their own aggregation or anti join.  Everything is
-one Spark job that returns one small DataFrame.
+aggregation per table, and checks that count or look up values into another, so
+the fact is read twice for any number of checks.  Everything is one Spark job
+that returns one small DataFrame.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -127,27 +128,63 @@ def violations(spec: CheckSpec, wh: Warehouse) -> DataFrame:
     raise ValueError(f"unknown check type: {t}")
 
 
+def _named_counts(counts: DataFrame, specs: list[CheckSpec]) -> DataFrame:
+    """(check_name, failures) from one row with a column ``c<i>`` for each check."""
+    named = [F.struct(F.lit(s.check_name).alias("check_name"), F.col(f"c{i}").alias("failures")) for i, s in enumerate(specs)]
+    return counts.select(F.explode(F.array(*named)).alias("r")).select("r.check_name", "r.failures")
+
+
+def _grouped_failures(specs: list[CheckSpec], wh: Warehouse) -> DataFrame:
+    """(check_name, failures) of checks of one table that count equal values or look
+    them up in another table.
+
+    The table is read once.  Every row gives one key for each check, and equal
+    keys are counted together, first within each task.
+    """
+
+    def key(columns: Iterable[str]) -> Column:
+        return F.array(*[F.col(c).cast("string") for c in columns]).alias("key")
+
+    def checked(s: CheckSpec) -> Iterable[str]:
+        return s.column_names if s.check_type == "unique_combination" else s.column_names[:1]
+
+    keys = F.array(*[F.struct(F.lit(i).alias("i"), key(checked(s))) for i, s in enumerate(specs)])
+    groups = wh[specs[0].model].select(F.explode(keys).alias("g")).groupBy("g.i", "g.key").agg(F.count(F.lit(1)).alias("n"))
+    parents = [
+        wh[s.parent_model].select(F.lit(i).alias("i"), key([s.parent_column])).distinct()
+        for i, s in enumerate(specs)
+        if s.check_type == "relationships"
+    ]
+    if parents:
+        groups = groups.join(reduce(DataFrame.unionByName, parents).withColumn("known", F.lit(True)), ["i", "key"], "left")
+
+    def failures(i: int, s: CheckSpec) -> Column:
+        own, value = F.col("i") == i, F.col("key")[0]
+        if s.check_type == "relationships":
+            return F.sum(F.when(own & value.isNotNull() & F.col("known").isNull(), F.col("n")))
+        if s.check_type == "accepted_values":
+            return F.count_if(own & value.isNotNull() & ~value.isin(*(s.accepted_values or ())))
+        return F.count_if(own & (F.col("n") > 1) & (value.isNotNull() | F.lit(s.check_type != "unique")))
+
+    return _named_counts(groups.agg(*[F.coalesce(failures(i, s), F.lit(0)).alias(f"c{i}") for i, s in enumerate(specs)]), specs)
+
+
 def failure_counts(specs: list[CheckSpec], wh: Warehouse) -> DataFrame:
-    """(check_name, failures) for every spec, as one DataFrame."""
-    parts = []
-    row_specs: dict[str, list[CheckSpec]] = {}
+    """(check_name, failures) for every spec, as one DataFrame.
+
+    Each table is read twice at most: once for all checks of single rows and once
+    for all others.
+    """
+    by_table: dict[tuple[str, bool], list[CheckSpec]] = {}
     for s in specs:
-        if s.check_type in ROW_CHECKS:
-            row_specs.setdefault(s.model, []).append(s)
+        by_table.setdefault((s.model, s.check_type in ROW_CHECKS), []).append(s)
+    parts = []
+    for (model, single_rows), group in by_table.items():
+        if single_rows:
+            counts = wh[model].agg(*[F.count_if(_row_condition(s, wh)).alias(f"c{i}") for i, s in enumerate(group)])
+            parts.append(_named_counts(counts, group))
         else:
-            parts.append(
-                violations(s, wh).agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(s.check_name).alias("check_name"), "failures"
-                )
-            )
-    for model, group in row_specs.items():
-        counts = wh[model].agg(
-            *[F.count_if(_row_condition(s, wh)).alias(f"c{i}") for i, s in enumerate(group)]
-        )
-        stacked = F.explode(
-            F.array(*[F.struct(F.lit(s.check_name).alias("check_name"), F.col(f"c{i}").alias("failures")) for i, s in enumerate(group)])
-        )
-        parts.append(counts.select(stacked.alias("r")).select("r.check_name", "r.failures"))
+            parts.append(_grouped_failures(group, wh))
     if not parts:
         spark = next(iter(wh.tables.values())).sparkSession
         return spark.createDataFrame([], "check_name string, failures bigint")
