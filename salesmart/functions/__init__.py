@@ -4,8 +4,6 @@ from salesmart.functions.dates import (
     as_of_date,
     current_period_flags,
     date_key,
-    date_keys,
-    date_labels,
     date_parts,
     day_name,
     is_weekend,
@@ -42,8 +40,6 @@ __all__ = [
     "clean_text",
     "current_period_flags",
     "date_key",
-    "date_keys",
-    "date_labels",
     "date_parts",
     "day_name",
     "is_weekend",

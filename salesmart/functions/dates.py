@@ -104,18 +104,3 @@ def current_period_flags(d: Column | str, as_of: str | None = None) -> dict[str,
 def as_of_date(as_of: str | None) -> Column:
     """The as-of date as a column: a literal, or today when not given."""
     return F.current_date() if as_of is None else F.lit(as_of).cast("date")
-
-
-def date_keys(d: Column | str) -> dict[str, Column]:
-    """Numeric day and month keys of a date."""
-    return {"date_key": date_key(d), "year_month_key": year_month_key(d)}
-
-
-def date_labels(d: Column | str) -> dict[str, Column]:
-    """Display labels of a date: month name, day name, quarter and month."""
-    return {
-        "month_name": month_name(d),
-        "day_name": day_name(d),
-        "quarter_name": quarter_name(d),
-        "year_month": year_month(d),
-    }

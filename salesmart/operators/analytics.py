@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import iso_weekday
 from salesmart.functions.measures import MONEY_DECIMAL, money_sum, safe_divide
-from salesmart.functions.text import standardize_payment_method
+from salesmart.functions.text import PAYMENT_METHOD_SPELLINGS, standardize_payment_method
 from salesmart.operators import reports
 from salesmart.operators.star import STAR_CTES, calendar_days
 from salesmart.sources.calendar import Calendar
@@ -322,9 +322,11 @@ _STORE_DAILY = f"""SELECT transaction_date AS date, store_id, {_money_sql("total
   count(DISTINCT customer_id) AS customers
 FROM fct WHERE {_DATED} GROUP BY 1, 2"""
 
-_PAYMENT_STD = """CASE WHEN lower(trim(payment_method)) IN ('card', 'credit card') THEN 'card'
-  WHEN lower(trim(payment_method)) = 'cash' THEN 'cash'
-  WHEN lower(trim(payment_method)) IN ('transfer', 'bank transfer') THEN 'transfer' ELSE 'other' END"""
+_PAYMENT_CASES = " ".join(
+    f"WHEN lower(trim(payment_method)) IN ({', '.join(map(repr, spellings))}) THEN '{method}'"
+    for method, spellings in PAYMENT_METHOD_SPELLINGS.items()
+)
+_PAYMENT_STD = f"CASE {_PAYMENT_CASES} ELSE 'other' END"
 
 STORE_DAILY_SALES_SQL = f"WITH {STAR_CTES} {_STORE_DAILY}"
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import SALE_TIME_PATTERN, parse_timestamp
 from salesmart.functions.measures import cast_measures, line_amount
+from salesmart.functions.text import clean_text
 from salesmart.operators.dedupe import LATEST_PER_KEY_SQL, latest_per_key
 from salesmart.schemas import ENRICHED_COLUMNS, STAGED_COLUMNS
 
@@ -21,18 +22,19 @@ def stage_rows(current: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     categories lose outer spaces, quantity and amounts are cast strictly and
     payment method is lower-cased.  IDs and payment method are not trimmed.
     """
-    return cast_measures(current).select(
+    cleaned = clean_text(cast_measures(current), trim_cols=["product_name", "category"], lower_cols=["payment_method"])
+    return cleaned.select(
         "transaction_id",
         "store_id",
         "product_id",
         "customer_id",
         parse_timestamp("transaction_timestamp").alias("transaction_timestamp"),
-        F.trim("product_name").alias("product_name"),
-        F.trim("category").alias("category"),
+        "product_name",
+        "category",
         "quantity",
         "unit_price",
         "total_amount",
-        F.lower("payment_method").alias("payment_method"),
+        "payment_method",
         "_extracted_at",
         *keep,
     )

@@ -79,16 +79,6 @@ def fact_with_calendar(fct: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def join_calendar(fct: DataFrame, dim_date: DataFrame, calendar: Calendar | None = None) -> DataFrame:
-    """Inner join of fact rows to a calendar table on date_key.
-
-    The calendar is broadcast when its day count is known to be small;
-    otherwise the planner (and AQE) choose the strategy.
-    """
-    side = F.broadcast(dim_date) if calendar is not None and calendar.broadcastable() else dim_date
-    return fct.join(side, "date_key", "inner")
-
-
 def fact_with_products(fct: DataFrame, products: DataFrame, calendar: Calendar) -> DataFrame:
     """Each dated fact line paired with every variant row of its product.
 

@@ -1,4 +1,4 @@
-"""Session helpers: recommended settings and shared work folders."""
+"""Work folders that all executors share."""
 
 from __future__ import annotations
 
@@ -7,27 +7,6 @@ import os
 
 from pyspark.sql import SparkSession
 
-# Settings the library is written for.  ANSI mode (Spark's default) makes a
-# bad cast fail the job instead of silently producing NULL; UTC keeps stamp
-# arithmetic independent of the machine.  Input splits and shuffle partitions of about 256 MB keep tasks long
-# enough to amortise scheduling at large scale while fitting executor memory;
-# AQE then coalesces small shuffle partitions and splits skewed join keys.
-RECOMMENDED_CONF = {
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.files.maxPartitionBytes": "256m",
-}
-
-
-def apply_recommended(spark: SparkSession) -> None:
-    """Set the recommended runtime settings on a session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
 
 def shared_dir(spark: SparkSession) -> str:
     """A folder every executor can reach: ``spark.checkpoint.dir`` when set,
