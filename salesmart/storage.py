@@ -1,14 +1,27 @@
-"""Intermediate tables of one run, in the folder that all executors share."""
+"""Stored tables: those that may not be there yet, and intermediate ones of one run in
+the folder that all executors share."""
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from salesmart.session import shared_dir
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table in ``path``, or no rows while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 class Workspace:
     """A new folder below the cluster's shared folder for the intermediate
     tables of one run.

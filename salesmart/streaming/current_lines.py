@@ -7,15 +7,13 @@ the order of :func:`salesmart.operators.dedupe.latest_per_key`).  That is a maxi
 under a total order, so the table equals ``latest_per_key`` over the whole log
 whatever the batch boundaries, arrival order or restarts.
 
-``fold`` puts one version of every line in place of all batches before it.  Run it
-after a sync, or once a night, to keep reads short.
-
 Daily totals per store are summed from the current lines when they are read, so a
 corrected line counts only in its current version and no error can add up.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +24,8 @@ from salesmart.functions.dates import parse_timestamp
 from salesmart.functions.measures import money_sum, try_cast_amount, try_cast_quantity
 from salesmart.operators.dedupe import latest_per_key
 from salesmart.schemas import RAW_COLUMNS, RAW_SCHEMA
-from salesmart.streaming import versioned
-from salesmart.streaming.file_sync import ANY_AGE, LOG_SCHEMA
+from salesmart.storage import read_or_empty
+from salesmart.streaming.file_sync import ANY_AGE, LOG_SCHEMA, late_dir
 
 
 def daily_store_totals(lines: DataFrame) -> DataFrame:
@@ -46,39 +44,18 @@ def daily_store_totals(lines: DataFrame) -> DataFrame:
 
 @dataclass
 class CurrentLines:
-    """Keyed table of current line versions in ``table_dir``."""
+    """Keyed table of current line versions in ``table_dir``, with a folder of lines for
+    every micro-batch of every stream."""
 
     table_dir: str
 
     def upsert(self, batch: DataFrame, epoch_id: int, stream: str = "") -> None:
-        """Add a micro-batch of ``stream``.  A batch that was committed before is
-        skipped; batch numbers of different streams have nothing to do with each
-        other, so a new checkpoint on an existing table loses nothing."""
-        spark = batch.sparkSession
-        done = versioned.committed_epoch(spark, self.table_dir, stream)
-        if done is None or done < epoch_id:
-            incoming = latest_per_key(batch.select(*RAW_COLUMNS))
-            versioned.write_version(incoming, self.table_dir, self._next_version(spark), stream, epoch_id)
-
-    def add_passed_over(self, spark: SparkSession, log_dir: str) -> None:
-        """Add the rows of files that a file sync added beside its log's stream, because
-        they were rewritten in place; each of its versions once.  Call it after every
-        run over :func:`synced_stream`, not while a stream writes to the table."""
-        late = f"{log_dir}-late"
-        done, last = versioned.committed_epoch(spark, self.table_dir, late), versioned.committed_version(spark, late)
-        for version in range(0 if done is None else done + 1, 0 if last is None else last + 1):
-            self.upsert(versioned.read_version(spark, late, version).where("record_kind = 'row'"), version, late)
-
-    def _next_version(self, spark: SparkSession) -> int:
-        version = versioned.committed_version(spark, self.table_dir)
-        return 0 if version is None else version + 1
-
-    def fold(self, spark: SparkSession) -> None:
-        """Write the current lines once and read only them from then on.  Folders of
-        earlier versions stay for readers that began before; their owner may remove
-        them.  Not to be called while a stream writes to the table."""
-        version = self._next_version(spark)
-        versioned.write_version(self.current(spark), self.table_dir, version, since=version)
+        """Add the newest version of every line in a micro-batch of ``stream``.  A batch
+        that is run again replaces its own lines and no others, so neither a restart nor
+        a new checkpoint on an existing table loses or doubles any."""
+        name = hashlib.sha256(stream.encode()).hexdigest()[:16]
+        target = f"{self.table_dir}/stream={name}/batch={int(epoch_id)}"
+        latest_per_key(batch.select(*RAW_COLUMNS)).write.mode("overwrite").parquet(target)
 
     def start(self, log_stream: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
         def upsert(batch: DataFrame, epoch_id: int) -> None:
@@ -89,7 +66,7 @@ class CurrentLines:
         return writer.start()
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return latest_per_key(versioned.read_all(spark, self.table_dir, RAW_SCHEMA).select(*RAW_COLUMNS))
+        return latest_per_key(read_or_empty(spark, self.table_dir, RAW_SCHEMA).select(*RAW_COLUMNS))
 
     def totals(self, spark: SparkSession) -> DataFrame:
         return daily_store_totals(self.current(spark))
@@ -109,9 +86,10 @@ def raw_stream(
 
 
 def synced_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The rows of a file-sync log read as a stream, without those of files that were
-    rewritten in place: :meth:`CurrentLines.add_passed_over` adds them."""
+    """The rows of a file-sync log read as a stream, those of files that were rewritten in
+    place included."""
     reader = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(log_dir).where(F.col("record_kind") == "row").select(*RAW_COLUMNS)
+    records = reader.parquet(log_dir).select(*LOG_SCHEMA.fieldNames()).unionByName(reader.parquet(late_dir(log_dir)))
+    return records.where(F.col("record_kind") == "row").select(*RAW_COLUMNS)

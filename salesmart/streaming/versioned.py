@@ -3,86 +3,29 @@
 Each version is written in full to ``<table>/v=<n>``; only after the write
 has finished is ``n`` appended to ``<table>/_commits``.  Readers take the
 highest committed version, so a crash in the middle of a write never exposes
-a partial table, and rewriting version ``n`` again (a replayed micro-batch)
-is harmless.  Superseded versions stay on disk until removed by the owner.
+a partial table, and writing version ``n`` again is harmless.  Superseded
+versions stay on disk until removed by the owner.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_COMMITS = "_commits"
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), True),
-        T.StructField("stream", T.StringType(), True),
-        T.StructField("epoch", T.LongType(), True),
-        # Of a table that grows by versions: the oldest one that readers still need.
-        T.StructField("since", T.LongType(), True),
-    ]
-)
-
 
-def _version_path(table_dir: str, version: int) -> str:
-    return os.path.join(table_dir, f"v={int(version)}")
-
-
-def _commits(spark: SparkSession, table_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(_COMMIT_SCHEMA).parquet(os.path.join(table_dir, _COMMITS))
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], _COMMIT_SCHEMA)
-        raise
+from salesmart.storage import read_or_empty
 
 
 def committed_version(spark: SparkSession, table_dir: str) -> int | None:
     """Highest committed version, or None."""
-    return _commits(spark, table_dir).agg(F.max("version").alias("v")).first()["v"]
-
-
-def committed_epoch(spark: SparkSession, table_dir: str, stream: str) -> int | None:
-    """Latest micro-batch of ``stream`` whose version was committed, or None."""
-    return _commits(spark, table_dir).where(F.col("stream") == stream).agg(F.max("epoch").alias("e")).first()["e"]
-
-
-def read_all(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """The rows of all committed versions together, for tables that grow by
-    versions; those before the last one that replaced all others are left out."""
-    found = _commits(spark, table_dir).select("version", "since").distinct().collect()
-    since = max((r["since"] for r in found if r["since"] is not None), default=0)
-    versions = sorted({r["version"] for r in found if r["version"] >= since})
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[_version_path(table_dir, v) for v in versions])
+    return read_or_empty(spark, f"{table_dir}/_commits", "version long").agg(F.max("version").alias("v")).first()["v"]
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
-    return spark.read.parquet(_version_path(table_dir, version))
-
-
-def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The latest committed version, or an empty table of ``schema`` (None
-    without a schema) when nothing was committed."""
-    v = committed_version(spark, table_dir)
-    if v is None:
-        return None if schema is None else spark.createDataFrame([], schema)
-    return read_version(spark, table_dir, v)
+    return spark.read.parquet(f"{table_dir}/v={int(version)}")
 
 
-def write_version(
-    df: DataFrame, table_dir: str, version: int, stream: str | None = None, epoch: int | None = None, since: int | None = None
-) -> None:
-    """Write ``df`` as version ``version`` and commit it, with the micro-batch it
-    comes from if it is one.  ``since`` is the oldest version that :func:`read_all`
-    still reads from then on."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(_version_path(table_dir, version))
-    spark.createDataFrame([(int(version), stream, epoch, since)], _COMMIT_SCHEMA).write.mode("append").parquet(
-        os.path.join(table_dir, _COMMITS)
-    )
+def write_version(df: DataFrame, table_dir: str, version: int) -> None:
+    """Write ``df`` as version ``version`` and commit it."""
+    df.write.mode("overwrite").parquet(f"{table_dir}/v={int(version)}")
+    commit = df.sparkSession.createDataFrame([(int(version),)], "version long")
+    commit.write.mode("append").parquet(f"{table_dir}/_commits")
