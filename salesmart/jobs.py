@@ -270,8 +270,10 @@ def fact_with_audit_stamps(spark: SparkSession, source_dir: str, at: str | None
 
 
 def reconcile_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amount totals of the reports beside those of the fact; the sale lines are stored
+    once, as everything is summed from them."""
     cal = _calendar()
-    enriched = _enriched(spark, source_dir)
+    enriched = Workspace(spark, "reconciliation").store(_enriched(spark, source_dir), "lines")
     fct = star.fact_sales(enriched)
     products = star.dim_products(enriched)
     return analytics.report_reconciliation(
