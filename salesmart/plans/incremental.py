@@ -1,14 +1,15 @@
 """Incremental maintenance of the sales fact and its partitioned publication.
 
-Without a table format that supports ``MERGE``, the fact is kept as a
-versioned Parquet table (:mod:`salesmart.streaming.versioned`): a merge
-writes the next version and commits it, so readers switch atomically from the
-old fact to the new one and a failed merge leaves the old one in place.
+Without a table format that supports ``MERGE``, the fact is kept as Parquet folders
+by day (:class:`StoredFact`): a merge writes only the days it touches, readers switch
+to all of them at once, and a failed merge leaves the old fact in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import readable_measures
@@ -19,7 +20,7 @@ from salesmart.operators.staging import enrich_sales, stage_rows
 from salesmart.operators.star import fact_sales
 from salesmart.schemas import FACT_COLUMNS, RAW_COLUMNS
 from salesmart.sources.calendar import Calendar
-from salesmart.streaming import versioned
+from salesmart.storage import Workspace, read_or_empty
 
 UNREADABLE_REASONS = ["bad_quantity", "bad_unit_price", "bad_total_amount"]
 
@@ -64,19 +65,68 @@ def merge_fact(target: DataFrame, old_raw: DataFrame, new_raw: DataFrame) -> Dat
     return kept.unionByName(changed.select(*FACT_COLUMNS))
 
 
-def merge_into_versioned_fact(fact_dir: str, old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Merge into the committed fact in ``fact_dir`` and commit the result as
-    the next version; returns the new fact as stored.  New lines with unreadable
-    measures are listed in ``<fact_dir>-quarantine/v=<version>``."""
+def _day() -> Column:
+    """Days as whole numbers, such as 20260105; rows without a date are under 0."""
+    return F.coalesce("date_key", F.lit(0)).alias("day")
+
+
+@dataclass
+class StoredFact:
+    """The fact as a table in ``path`` of which single days can be replaced.
+
+    Every write adds a folder with the rows of the days that it replaces, and then one
+    small file that lists these days.  Readers take each day from the last write that
+    lists it.  They see all of a write or nothing, and a write that was cut short is
+    simply done again.  Replaced rows stay on disk for readers that began before.
+    """
+
+    path: str
+
+    def _days(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, f"{self.path}/days", "day int, run long")
+
+    def next_run(self, spark: SparkSession) -> int:
+        """Number of the next write, from 1."""
+        return (self._days(spark).agg(F.max("run").alias("run")).first()["run"] or 0) + 1
+
+    def read(self, spark: SparkSession, days: DataFrame | None = None) -> DataFrame:
+        """The fact, or its rows of ``days`` (day); folders of other days are not read."""
+        # Spark skips folders before it reads them only if the joined table has a comparison.
+        listed = self._days(spark).where("run > 0")
+        if days is not None:
+            listed = listed.join(days, "day", "left_semi")
+        latest = listed.groupBy("day").agg(F.max("run").alias("run"))
+        return spark.read.parquet(f"{self.path}/rows").join(latest, ["day", "run"], "left_semi").select(*FACT_COLUMNS)
+
+    def write(self, rows: DataFrame, days: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of all rows of their days, and of ``days`` (day), which
+        may be left without any."""
+        spark = rows.sparkSession
+        run = self.next_run(spark)
+        target = f"{self.path}/rows/run={run}"
+        rows.select(*FACT_COLUMNS, _day()).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(target)
+        written = spark.read.schema("day int").parquet(target)
+        replaced = (written if days is None else written.unionByName(days.select("day"))).distinct()
+        replaced.withColumn("run", F.lit(run).cast("long")).coalesce(1).write.mode("append").parquet(f"{self.path}/days")
+
+
+def merge_into_stored_fact(fact: StoredFact, old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
+    """Upsert the lines of ``new_raw`` as :func:`merge_fact` does, and return the new fact
+    as stored.
+
+    Only days to which a touched line belongs, or belonged before, are written.  New
+    lines with unreadable measures are listed in ``<path>/quarantine``, by run.
+    """
     spark = new_raw.sparkSession
-    v = versioned.committed_version(spark, fact_dir)
-    if v is None:
-        raise ValueError(f"no committed fact in {fact_dir}")
-    merged = merge_fact(versioned.read_version(spark, fact_dir, v), old_raw, new_raw)
-    incoming = latest_per_key(new_raw.select(*RAW_COLUMNS))
-    unreadable_lines(incoming).write.mode("overwrite").parquet(f"{fact_dir}-quarantine/v={v + 1}")
-    versioned.write_version(merged, fact_dir, v + 1)
-    return versioned.read_version(spark, fact_dir, v + 1).select(*FACT_COLUMNS)
+    work = Workspace(spark, "fact-merge")
+    changed = work.store(_lenient_fact(merged_versions(old_raw, new_raw)).select(*FACT_COLUMNS), "lines")
+    replaced = join_on_line_key(fact.read(spark), changed, "left_semi")
+    days = work.store(changed.select(_day()).unionByName(replaced.select(_day())).distinct(), "days")
+    kept = join_on_line_key(fact.read(spark, days), changed, "left_anti")
+    listed = unreadable_lines(latest_per_key(new_raw.select(*RAW_COLUMNS)))
+    listed.write.mode("overwrite").parquet(f"{fact.path}/quarantine/run={fact.next_run(spark)}")
+    fact.write(kept.unionByName(changed), days)
+    return fact.read(spark)
 
 
 def publish_fact_partitioned(fct: DataFrame, path: str) -> DataFrame:

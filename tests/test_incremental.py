@@ -13,7 +13,6 @@ from salesmart.plans import incremental
 from salesmart.plans.warehouse import PUBLISHED_TABLES, build_warehouse, rebuild_layer, table_row_counts
 from salesmart.schemas import RAW_SCHEMA
 from salesmart.sources.calendar import Calendar
-from salesmart.streaming import versioned
 
 
 def stamps(spark, values):
@@ -48,14 +47,45 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, scratch):
     cut = dt.datetime(2026, 3, 1, 12)
     old = raw.where(F.col("_extracted_at") < F.lit(cut))
     new = raw.where(F.col("_extracted_at") >= F.lit(cut))
-    fact_dir = f"{scratch}/fct"
-    versioned.write_version(fact_sales(enrich_sales(stage_sales(old))), fact_dir, 0)
-    once = multiset(incremental.merge_into_versioned_fact(fact_dir, old, new))
+    fact = incremental.StoredFact(f"{scratch}/fct")
+    fact.write(fact_sales(enrich_sales(stage_sales(old))))
+    once = multiset(incremental.merge_into_stored_fact(fact, old, new))
     assert once == multiset(fact_sales(enrich_sales(stage_sales(raw))))
-    twice = multiset(incremental.merge_into_versioned_fact(fact_dir, old, new))
+    twice = multiset(incremental.merge_into_stored_fact(fact, old, new))
     assert twice == once
 
 
+def sale_lines(spark, stamp, lines):
+    """Raw rows made up for the test, of (transaction, sale time, quantity)."""
+    rows = [(t, at, "S1", "P", "pen", "office", q, "2", "4", "cash", "C", dt.datetime(2026, 2, stamp), "f") for t, at, q in lines]
+    return spark.createDataFrame(rows, RAW_SCHEMA)
+
+
+def test_merge_writes_touched_days_only(spark, scratch):
+    old = sale_lines(spark, 1, [("a", "2026-01-01 10:00:00", "1"), ("b", "2026-01-02 10:00:00", "1"), ("c", None, "1"), ("d", "2026-01-04 10:00:00", "1")])
+    # b moves to another day and leaves its own empty, c gets a date, d cannot be read.
+    new = sale_lines(spark, 2, [("b", "2026-01-03 10:00:00", "5"), ("c", "2026-01-03 11:00:00", "1"), ("d", "2026-01-04 10:00:00", "many")])
+    fact = incremental.StoredFact(f"{scratch}/fact")
+    fact.write(fact_sales(enrich_sales(stage_sales(old))))
+    merged = incremental.merge_into_stored_fact(fact, old, new)
+    found = sorted((r.transaction_id, r.date_key, r.quantity) for r in merged.collect())
+    assert found == [("a", 20260101, 1), ("b", 20260103, 5), ("c", 20260103, 1), ("d", 20260104, None)]
+    assert sorted(d for d in os.listdir(f"{fact.path}/rows/run=2") if d.startswith("day=")) == ["day=20260103", "day=20260104"]
+    assert [r.transaction_id for r in spark.read.parquet(f"{fact.path}/quarantine").collect()] == ["d"]
+    assert "dynamicpruning" in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_write_that_was_cut_short_is_not_seen(spark, scratch):
+    lines = sale_lines(spark, 1, [("a", "2026-01-01 10:00:00", "1")])
+    rows = fact_sales(enrich_sales(stage_sales(lines)))
+    fact = incremental.StoredFact(f"{scratch}/fact")
+    fact.write(rows)
+    rows.withColumn("day", F.lit(20260101)).write.partitionBy("day").parquet(f"{fact.path}/rows/run=2")
+    assert fact.read(spark).count() == 1
+    fact.write(rows.limit(0), spark.createDataFrame([(20260101,)], "day int"))
+    assert fact.read(spark).count() == 0
+
+
 def test_partitioned_fact(spark, scratch):
     raw = golden_raw(spark, f"{scratch}/landing")
     fct = fact_sales(enrich_sales(stage_sales(raw)))
