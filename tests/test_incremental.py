@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import AS_OF, golden_raw
+from salesmart.operators.dedupe import versions_of, without_versions_of
 from salesmart.operators.staging import enrich_sales, incremental_filter, stage_sales
 from salesmart.operators.star import fact_sales
 from salesmart.plans import incremental
@@ -61,6 +62,20 @@ def sale_lines(spark, stamp, lines):
     return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
+def test_old_versions_are_found_without_shuffling_the_log(spark, scratch):
+    keys = [(t, p) for t in (None, "a", "b ", "") for p in (None, "a", "é")] + [(f"t{i}", "p") for i in range(500)]
+    table = spark.createDataFrame([(t, p, i) for i, (t, p) in enumerate(keys * 2)], "transaction_id string, product_id string, n int")
+    table.write.parquet(f"{scratch}/table")
+    spark.createDataFrame(keys[::3] + keys[:1], "transaction_id string, product_id string").write.parquet(f"{scratch}/lines")
+    table, lines = spark.read.parquet(f"{scratch}/table"), spark.read.parquet(f"{scratch}/lines")
+    old, others = versions_of(table, lines), without_versions_of(table, lines)
+    touched = {i for i in range(2 * len(keys)) if keys[i % len(keys)] in keys[::3]}
+    assert sorted(r["n"] for r in old.collect()) == sorted(touched)
+    assert sorted(r["n"] for r in others.collect()) == sorted(set(range(2 * len(keys))) - touched)
+    merged = incremental.merged_versions(stamps(spark, [None]), stamps(spark, [None]))
+    assert "bitmap_construct_agg" in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_merge_writes_touched_days_only(spark, scratch):
     old = sale_lines(spark, 1, [("a", "2026-01-01 10:00:00", "1"), ("b", "2026-01-02 10:00:00", "1"), ("c", None, "1"), ("d", "2026-01-04 10:00:00", "1")])
     # b moves to another day and leaves its own empty, c gets a date, d cannot be read.
