@@ -1,5 +1,5 @@
 """Physical plans keep to the native engine: no Python evaluation, no
-cartesian products, the dedupe limit runs before its shuffle, and scans read
+cartesian products, the dedupe sorts after its shuffle only, and scans read
 only the columns they need."""
 
 import re
@@ -47,6 +47,11 @@ def test_dedupe_limits_before_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_sync_batches_group_nothing_where_files_are_read(spark, sf_small):
+    readers = [part.rsplit("Exchange ", 1)[1] for part in plan_text(jobs.sync_batches(spark, sf_small)).split("FileScan")[:-1]]
+    assert readers and not any("Aggregate" in r for r in readers)
+
+
 def test_reports_read_only_the_columns_they_need(spark, sf_small, scratch):
     spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     jobs.partitioned_fact(spark, sf_small, scratch)
