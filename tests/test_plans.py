@@ -52,6 +52,10 @@ def test_sync_batches_group_nothing_where_files_are_read(spark, sf_small):
     assert readers and not any("Aggregate" in r for r in readers)
 
 
+def test_versions_are_counted_in_one_shuffle(spark, sf_small):
+    assert plan_text(jobs.resent_line_history(spark, sf_small)).count("Exchange ") == 1
+
+
 def test_reports_read_only_the_columns_they_need(spark, sf_small, scratch):
     spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     jobs.partitioned_fact(spark, sf_small, scratch)
