@@ -56,6 +56,23 @@ def test_versions_are_counted_in_one_shuffle(spark, sf_small):
     assert plan_text(jobs.resent_line_history(spark, sf_small)).count("Exchange ") == 1
 
 
+def test_dedupe_sorts_once_and_not_where_files_are_read(spark, sf_small):
+    text = plan_text(jobs.latest_sale_lines(spark, sf_small))
+    assert text.count("Sort [") == text.count("Exchange ") == 1
+    assert text.index("Sort [") < text.index("Exchange ")  # plans are printed from the result down
+
+
+CURRENT_LINES = [
+    jobs.fact_with_audit_stamps,
+]
+
+
+@pytest.mark.parametrize("fn", CURRENT_LINES, ids=lambda f: f.__name__)
+def test_current_lines_are_not_sorted_where_files_are_read(spark, sf_small, fn):
+    readers = [part.rsplit("Exchange ", 1)[-1] for part in plan_text(fn(spark, sf_small)).split("FileScan")[:-1]]
+    assert readers and not any("Sort [" in r for r in readers)
+
+
 def test_reports_read_only_the_columns_they_need(spark, sf_small, scratch):
     spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     jobs.partitioned_fact(spark, sf_small, scratch)
