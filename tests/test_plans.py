@@ -65,6 +65,7 @@ def test_dedupe_sorts_once_and_not_where_files_are_read(spark, sf_small):
 CURRENT_LINES = [
     jobs.fact_with_audit_stamps,
     jobs.blank_fields_as_null,
+    jobs.future_dated_lines,
 ]
 
 
