@@ -66,6 +66,7 @@ CURRENT_LINES = [
     jobs.fact_with_audit_stamps,
     jobs.blank_fields_as_null,
     jobs.future_dated_lines,
+    jobs.invalid_quantity_lines,
 ]
 
 
