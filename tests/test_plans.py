@@ -67,6 +67,7 @@ CURRENT_LINES = [
     jobs.blank_fields_as_null,
     jobs.future_dated_lines,
     jobs.invalid_quantity_lines,
+    jobs.negative_sales_lines,
 ]
 
 
