@@ -68,6 +68,7 @@ CURRENT_LINES = [
     jobs.future_dated_lines,
     jobs.invalid_quantity_lines,
     jobs.negative_sales_lines,
+    jobs.not_null_violations,
 ]
 
 
