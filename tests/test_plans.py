@@ -69,6 +69,7 @@ CURRENT_LINES = [
     jobs.invalid_quantity_lines,
     jobs.negative_sales_lines,
     jobs.not_null_violations,
+    jobs.enriched_sales,
 ]
 
 
