@@ -70,6 +70,7 @@ CURRENT_LINES = [
     jobs.negative_sales_lines,
     jobs.not_null_violations,
     jobs.enriched_sales,
+    jobs.sales_fact,
 ]
 
 
