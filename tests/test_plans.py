@@ -71,6 +71,7 @@ CURRENT_LINES = [
     jobs.not_null_violations,
     jobs.enriched_sales,
     jobs.sales_fact,
+    jobs.fact_lines_with_calendar,
 ]
 
 
