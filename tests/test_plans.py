@@ -72,6 +72,7 @@ CURRENT_LINES = [
     jobs.enriched_sales,
     jobs.sales_fact,
     jobs.fact_lines_with_calendar,
+    jobs.latest_sale_lines,
 ]
 
 
