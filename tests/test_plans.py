@@ -73,6 +73,7 @@ CURRENT_LINES = [
     jobs.sales_fact,
     jobs.fact_lines_with_calendar,
     jobs.latest_sale_lines,
+    jobs.fact_line_keys,
 ]
 
 
