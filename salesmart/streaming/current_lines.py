@@ -24,6 +24,7 @@ from salesmart.functions.dates import parse_timestamp
 from salesmart.functions.measures import money_sum, try_cast_amount, try_cast_quantity
 from salesmart.operators.dedupe import latest_per_key
 from salesmart.schemas import RAW_COLUMNS, RAW_SCHEMA
+from salesmart.sources.tables import RAW_TABLE, table_path
 from salesmart.storage import read_or_empty
 from salesmart.streaming.file_sync import ANY_AGE, LOG_SCHEMA, late_dir
 
@@ -85,6 +86,13 @@ def raw_stream(
     return reader.parquet(folder).select(*RAW_COLUMNS)
 
 
+def raw_table_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw sales log of ``source_dir`` read as a stream, be it one file or a folder of files."""
+    path = table_path(source_dir, RAW_TABLE)
+    # A stream takes a single file only where a pattern is given.
+    return raw_stream(spark, f"{path[:-1]}[{path[-1]}]")
+
+
 def synced_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The rows of a file-sync log read as a stream, those of files that were rewritten in
     place included."""
