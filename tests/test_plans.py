@@ -9,6 +9,7 @@ import pytest
 from salesmart import jobs
 from salesmart.operators import reports
 from salesmart.sources.calendar import Calendar
+from salesmart.streaming.file_sync import sync_records
 
 PLANNED = [
     jobs.daily_sales_summary,
@@ -62,6 +63,18 @@ def test_dedupe_sorts_once_and_not_where_files_are_read(spark, sf_small):
     assert text.index("Sort [") < text.index("Exchange ")  # plans are printed from the result down
 
 
+def test_dedupe_compares_a_hash_before_the_ids(spark, sf_small):
+    assert "Sort [_key_hash" in plan_text(jobs.latest_sale_lines(spark, sf_small))
+
+
+def test_landed_lines_are_split_once_and_headers_read_per_file(spark):
+    files = spark.range(1).selectExpr("'f' file_name", "now() modified_at", "'f' file_path", "string(id) value")
+    plan = sync_records(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+    # Plans are printed from the result down: headers are checked beneath the step that deals out lines.
+    assert plan.index("posexplode(") < plan.index("array_sort(") and plan.count("array_sort(") == 1
+
+
 CURRENT_LINES = [
     jobs.fact_with_audit_stamps,
     jobs.blank_fields_as_null,
