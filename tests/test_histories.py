@@ -9,6 +9,7 @@ from golden import AS_OF, golden_raw
 from salesmart.functions.measures import readable_measures
 from salesmart.operators import histories
 from salesmart.operators.star import fact_with_calendar
+from salesmart.plans import incremental
 from salesmart.plans.warehouse import PUBLISHED_TABLES, build_warehouse, read_published, rebuild_layer, refresh_warehouse
 from salesmart.schemas import FACT_COLUMNS, RAW_SCHEMA
 from salesmart.sources.calendar import Calendar
@@ -85,6 +86,28 @@ def test_refreshed_warehouse_equals_a_full_build(spark, scratch):
         assert multiset(once[name]) == multiset(whole[name]) == multiset(again[name]), name
 
 
+def test_refresh_looks_up_replaced_lines_once(spark, scratch, monkeypatch):
+    golden = golden_raw(spark, f"{scratch}/landing")
+    no_id = golden.where("product_id = 'P1'").withColumn("transaction_id", F.lit(None).cast("string"))
+    raw = golden.unionByName(golden).unionByName(no_id).cache()  # every line twice, and some without an id
+    first = F.col("_extracted_at") < F.lit(dt.datetime(2026, 3, 1, 12))
+    build_warehouse(readable_measures(raw.where(first)), f"{scratch}/old", CALENDAR)
+
+    def from_small_tables(refresh):
+        def checked(report, fact, touched, *calendar):
+            assert not any("int_store_unioned" in path for path in touched.inputFiles())
+            return refresh(report, fact, touched, *calendar)
+
+        return checked
+
+    for name in ("refresh_sales_summary", "refresh_monthly_store_sales", "refresh_customer_sales"):
+        monkeypatch.setattr(incremental, name, from_small_tables(getattr(incremental, name)))
+    refreshed = refresh_warehouse(f"{scratch}/old", f"{scratch}/new", raw.where(first), raw.where(~first), CALENDAR)
+    whole = build_warehouse(raw, f"{scratch}/whole", CALENDAR)
+    for _, name in PUBLISHED_TABLES:
+        assert multiset(refreshed[name]) == multiset(whole[name]), name
+
+
 def test_rebuilding_a_layer_reads_the_stored_tables_beneath(spark, scratch):
     raw = golden_raw(spark, f"{scratch}/landing").cache()
     target = f"{scratch}/wh"
