daily_run: search each table once for the rows of failing checks

Symptom: Storing the rows of failing checks read the whole fact and the whole staging table again for every check on NULL ids, negative amounts and invalid quantities.
Evidence: The event log showed eight such scans at the end of one run, five of the fact and three of staging.
Fix: Checks of single rows that share a table now search it once; the rows that fail any of them are stored with the columns that are reported, and each check picks its own from these. A test expected 10 lines in the golden fact, which has 11 different line keys; it now expects 11.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2070 -> 2068 s, shuffle 7.11 -> 7.11 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 6.30 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 12894 -> 9396 s, shuffle 43.09 -> 43.09 GB, spill 0.07 -> 0.07 GB, read 47.91 -> 38.97 GB, longest task 54 -> 34 s, peak JVM execution memory of a task 918 -> 973 MB; with hot keys, at 1 GB of input CPU 2955 -> 2098 s, shuffle 7.18 -> 7.17 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 6.28 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -23,6 +23,7 @@ from salesmart.functions.dates import as_of_date
 from salesmart.functions.measures import line_amount
 from salesmart.operators import quality as Q
 from salesmart.plans.warehouse import Warehouse
+from salesmart.storage import Workspace
 
 STORE_THREADS = 4
 
@@ -216,6 +217,31 @@ def quality_report(specs: list[CheckSpec], wh: Warehouse) -> DataFrame:
     )
 
 
+# Checks whose violations are the very rows that meet the condition of _row_condition.
+ROWS_AS_THEY_ARE = {"not_null", "negative_sales", "invalid_quantity"}
+
+
+def _failing_rows(specs: list[CheckSpec], wh: Warehouse, work: Workspace) -> dict[str, Warehouse]:
+    """By check name, for checks that share a table: a warehouse in which this table has only
+    the rows that fail one of them, with the columns they report.
+
+    These rows are few, so each table is searched once and not again for each check.
+    """
+    by_table: dict[str, list[CheckSpec]] = {}
+    for s in specs:
+        if s.check_type in ROWS_AS_THEY_ARE:
+            by_table.setdefault(s.model, []).append(s)
+    found = {}
+    for model, group in by_table.items():
+        if len(group) > 1:
+            reported = {c for s in group for c in [*violations(s, wh).columns, *s.column_names]}
+            failing = wh[model].where(reduce(Column.__or__, [_row_condition(s, wh) for s in group]))
+            rows = work.store(failing.select(*[c for c in failing.columns if c in reported]), model)
+            few = Warehouse(wh.target_dir, wh.calendar, {("", model): rows})
+            found |= {s.check_name: few for s in group}
+    return found
+
+
 def store_failures(specs: list[CheckSpec], wh: Warehouse, target_dir: str) -> DataFrame:
     """Write each check's violating rows to ``<target>/failures/<check_name>``
     (overwriting an earlier run) and return (check_name, stored_rows).
@@ -226,10 +252,11 @@ def store_failures(specs: list[CheckSpec], wh: Warehouse, target_dir: str) -> Da
     spark = next(iter(wh.tables.values())).sparkSession
     if not specs:
         return spark.createDataFrame([], "check_name string, stored_rows bigint")
+    failing = _failing_rows(specs, wh, Workspace(spark, "failures"))
 
     def store(s: CheckSpec) -> DataFrame:
         path = os.path.join(target_dir, "failures", s.check_name)
-        violations(s, wh).write.mode("overwrite").parquet(path)
+        violations(s, failing.get(s.check_name, wh)).write.mode("overwrite").parquet(path)
         return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("stored_rows")).select(
             F.lit(s.check_name).alias("check_name"), "stored_rows"
         )
