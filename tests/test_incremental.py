@@ -1,6 +1,7 @@
 """High-water-mark filter, fact merge, partitioned fact and warehouse reruns."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -90,6 +91,20 @@ def test_merge_writes_touched_days_only(spark, scratch):
     assert "dynamicpruning" in merged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_replaced_rows_are_not_read(spark, scratch):
+    old = sale_lines(spark, 1, [("a", "2026-01-01 10:00:00", "1"), (None, "2026-01-02 10:00:00", "1"), ("c", None, "1")])
+    new = sale_lines(spark, 2, [(None, "2026-01-02 10:00:00", "5"), ("d", "2026-01-02 11:00:00", "1")])
+    fact = incremental.StoredFact(f"{scratch}/fact")
+    fact.write(fact_sales(enrich_sales(stage_sales(old))))
+    merged = incremental.merge_into_stored_fact(fact, old, new.unionByName(new))
+    # Made up for the test: a file that fails to be read, so that the merged fact shows whether it is.
+    for path in glob.glob(f"{fact.path}/rows/run=1/day=20260102/*.parquet"):
+        with open(path, "wb") as file:
+            file.write(b"replaced")
+    found = sorted(((r.transaction_id, r.date_key, r.quantity) for r in merged.collect()), key=str)
+    assert found == [("a", 20260101, 1), ("c", None, 1), ("d", 20260102, 1), (None, 20260102, 5)]
+
+
 def test_a_write_that_was_cut_short_is_not_seen(spark, scratch):
     lines = sale_lines(spark, 1, [("a", "2026-01-01 10:00:00", "1")])
     rows = fact_sales(enrich_sales(stage_sales(lines)))
